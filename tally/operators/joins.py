@@ -5,9 +5,10 @@ left or right outer joins only on the preserved side. The reconciliations join o
 where sentinel values ('' for a blank buyer code, ``LOJA FISICA`` for store sales, '-1' for a
 blank delivery) can hold a big share of one side. :func:`outer_join` therefore
 
-1. finds the hot keys: keys with at least ``hot_rows`` rows on either side. This is a partial
-   aggregation; at most ``max_hot_keys`` of the hottest keys come back to the driver, a bound
-   that does not grow with the data;
+1. takes the hot keys found by :func:`find_hot_keys`: keys with at least ``hot_rows`` rows on
+   either side, counted by a partial aggregation over key columns only; at most
+   ``max_hot_keys`` of the hottest keys come back to the driver, a bound that does not grow
+   with the data;
 2. joins all other keys with an ordinary shuffle join;
 3. joins the hot keys with salting: the side where the key is hot is spread over ``buckets``
    salt values by a hash of the row (deterministic, so a recomputed task after an executor loss
@@ -46,17 +47,36 @@ def _plain(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], how: st
     return left.join(right, cond, how)
 
 
-def _hot_counts(df: DataFrame, keys: list[str], hot_rows: int, max_hot: int) -> list[tuple]:
+def find_hot_keys(
+    left_keys: DataFrame,
+    right_keys: DataFrame,
+    hot_rows: int,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> dict[tuple, bool]:
+    """Keys holding at least ``hot_rows`` rows on either side, in one aggregation job.
+
+    ``left_keys`` and ``right_keys`` hold only the key columns, in join order. They may be
+    cheap projections of the raw inputs rather than the prepared sides: any side holding fewer
+    rows per key than its input, a key that is hot in the prepared side is hot in the input too.
+    Returns ``{key: salt_left}``; at most ``max_hot_keys`` of the hottest keys per side reach the
+    driver (twice that in all), so what is collected does not grow with the data.
+    """
+    names = [f"_tally_k{i}" for i in range(len(left_keys.columns))]
+    left_tagged = left_keys.toDF(*names).withColumn("_left", F.lit(True))
+    right_tagged = right_keys.toDF(*names).withColumn("_left", F.lit(False))
     not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
+    for n in names:
+        not_null = not_null & F.col(n).isNotNull()
     counts = (
-        df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        left_tagged.unionByName(right_tagged).where(not_null)
+        .groupBy("_left", *names).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= hot_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(max_hot)
     )
-    return [tuple(r[k] for k in keys) for r in counts.collect()]
+    rows = counts.orderBy(F.col("_n").desc()).limit(2 * max_hot_keys).collect()
+    hot: dict[tuple, bool] = {}
+    for row in sorted(rows, key=lambda r: not r["_left"]):
+        hot.setdefault(tuple(row[n] for n in names), row["_left"])
+    return hot
 
 
 def outer_join(
@@ -65,30 +85,22 @@ def outer_join(
     on: list[tuple[str, str]],
     how: str,
     *,
-    hot_rows: int | None = None,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    hot: dict[tuple, bool] | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """``left`` joined with ``right`` on pairs of equal columns, hot keys salted.
 
     ``how`` is ``full_outer``, ``left_outer``, ``right_outer`` or ``inner``. Column names of the
-    two sides must not overlap. With ``hot_rows=None`` this is the plain join.
+    two sides must not overlap. ``hot`` maps hot key tuples to True when the key is to be
+    salted on the left (see :func:`find_hot_keys`); without hot keys this is the plain join.
     """
-    if hot_rows is None:
+    if not hot:
         return _plain(left, right, on, how)
     lkeys = [lk for lk, _ in on]
     rkeys = [rk for _, rk in on]
-    hot_left = _hot_counts(left, lkeys, hot_rows, max_hot_keys)
-    hot_right = _hot_counts(right, rkeys, hot_rows, max_hot_keys)
-    if not hot_left and not hot_right:
-        return _plain(left, right, on, how)
 
     spark = left.sparkSession
     left_types = {f.name: f.dataType for f in left.schema.fields}
-    # A key hot on the left is salted on the left; one hot only on the right is salted there.
-    hot = {k: True for k in hot_left}
-    for k in hot_right:
-        hot.setdefault(k, False)
     schema = T.StructType(
         [T.StructField(f"_tally_k{i}", left_types[lk]) for i, lk in enumerate(lkeys)]
         + [T.StructField(_LEFT_HOT, T.BooleanType())]
@@ -113,13 +125,15 @@ def outer_join(
 
     hot_l = tagged(left, lkeys)
     hot_r = tagged(right, rkeys)
-    row_hash = lambda df: F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-    copies = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+    def one_salt(df: DataFrame):
+        return F.array(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
     salted_l = hot_l.withColumn(
-        _SALT, F.when(F.col(_LEFT_HOT), row_hash(left)).otherwise(copies)
+        _SALT, F.explode(F.when(F.col(_LEFT_HOT), one_salt(left)).otherwise(every_salt))
     ).drop(_LEFT_HOT)
     salted_r = hot_r.withColumn(
-        _SALT, F.when(~F.col(_LEFT_HOT), row_hash(right)).otherwise(copies)
+        _SALT, F.explode(F.when(~F.col(_LEFT_HOT), one_salt(right)).otherwise(every_salt))
     ).drop(_LEFT_HOT)
     salted_r = salted_r.withColumnRenamed(_SALT, _SALT + "_r")
     pairs = _plain(salted_l, salted_r, on + [(_SALT, _SALT + "_r")], "inner").drop(

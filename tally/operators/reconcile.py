@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.erp import B2W_CHANNELS, ERP_ORDER_COLUMNS
-from tally.operators.joins import hot_key_rows, outer_join
+from tally.operators.joins import outer_join
 
 HAS_ERP = "_has_erp"
 HAS_SETTLEMENT = "_has_settlement"
@@ -54,18 +54,20 @@ def join_sides(
     how: str,
     *,
     by_batch: bool = True,
-    hot_rows: int | None | str = "session",
+    hot: dict | None = None,
 ) -> DataFrame:
-    """Join ERP orders and settlement rows on (batch, order key) with presence markers."""
-    if hot_rows == "session":
-        hot_rows = hot_key_rows(erp.sparkSession)
+    """Join ERP orders and settlement rows on (batch, order key) with presence markers.
+
+    ``hot`` holds the hot (batch, key) pairs to salt, as found by
+    :func:`tally.operators.joins.find_hot_keys`.
+    """
     e = erp.withColumn(HAS_ERP, F.lit(True))
     s = settlement.withColumn(HAS_SETTLEMENT, F.lit(True))
     on = [("cod_pedido_comprador_num", settlement_key)]
     if by_batch:
         s = s.withColumnRenamed("report_date", _SETTLEMENT_BATCH)
         on = [("report_date", _SETTLEMENT_BATCH)] + on
-    joined = outer_join(e, s, on, how, hot_rows=hot_rows)
+    joined = outer_join(e, s, on, how, hot=hot)
     if by_batch:
         joined = joined.withColumn(
             "report_date", F.coalesce(F.col("report_date"), F.col(_SETTLEMENT_BATCH))
@@ -93,22 +95,22 @@ def finish(joined: DataFrame, rule: Column, settlement_columns: list[str], *, by
 
 
 def reconcile_b2w(erp: DataFrame, pivot: DataFrame, *, by_batch: bool = True,
-                  keep_presence: bool = False, hot_rows="session") -> DataFrame:
+                  keep_presence: bool = False, hot=None) -> DataFrame:
     """ERP orders of the four B2W channels against the B2W delivery groups (full outer).
 
     Both compared totals are exact cents, so the rounding of the original rule is the identity.
     """
     orders = erp.where(F.col("marketplace").isin(*B2W_CHANNELS))
-    joined = join_sides(orders, pivot, "entrega", "full_outer", by_batch=by_batch, hot_rows=hot_rows)
+    joined = join_sides(orders, pivot, "entrega", "full_outer", by_batch=by_batch, hot=hot)
     rule = F.col("total_filial_fup") == F.col("venda_marketplace")
     return finish(joined, rule, B2W_COLUMNS, by_batch=by_batch, keep_presence=keep_presence)
 
 
 def reconcile_carrefour(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False,
-                        hot_rows="session") -> DataFrame:
+                        hot=None) -> DataFrame:
     """Carrefour orders against Carrefour settlement orders: goods and freight compared apart."""
     orders = erp.where(F.col("marketplace") == "CARREFOUR")
-    joined = join_sides(orders, pivot, "cod_pedido", "full_outer", hot_rows=hot_rows)
+    joined = join_sides(orders, pivot, "cod_pedido", "full_outer", hot=hot)
     rule = (F.col("total_com_ipi") == F.col("valor_do_pedido")) & (
         F.col("frete") == F.col("valor_do_envio_do_pedido")
     )
@@ -116,30 +118,30 @@ def reconcile_carrefour(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool
 
 
 def reconcile_colombo(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False,
-                      hot_rows="session") -> DataFrame:
+                      hot=None) -> DataFrame:
     """Colombo orders against delivery groups; one instalment times the count is the total."""
     orders = erp.where(F.col("marketplace") == "COLOMBO")
-    joined = join_sides(orders, pivot, "numero_entrega", "full_outer", hot_rows=hot_rows)
+    joined = join_sides(orders, pivot, "numero_entrega", "full_outer", hot=hot)
     rule = F.col("total_filial_fup") == F.col("total")
     return finish(joined, rule, COLOMBO_COLUMNS, keep_presence=keep_presence)
 
 
 def reconcile_viavarejo(erp: DataFrame, net: DataFrame, *, keep_presence: bool = False,
-                        hot_rows="session") -> DataFrame:
+                        hot=None) -> DataFrame:
     """Every settled Via Varejo order against ERP orders of any channel, sign ignored.
 
     ERP orders without a settlement partner are left out (a right outer join), so the ERP side is
     not filtered by channel: an order of another channel with the same number still pairs.
     """
-    joined = join_sides(erp, net, "numero_pedido", "right_outer", hot_rows=hot_rows)
+    joined = join_sides(erp, net, "numero_pedido", "right_outer", hot=hot)
     rule = F.abs(F.col("total_filial_fup")) == F.abs(F.col("valor_transacao"))
     return finish(joined, rule, VIAVAREJO_COLUMNS, keep_presence=keep_presence)
 
 
 def reconcile_zoom(erp: DataFrame, lines: DataFrame, *, keep_presence: bool = False,
-                   hot_rows="session") -> DataFrame:
+                   hot=None) -> DataFrame:
     """Zoom ERP orders against payment-cycle lines one by one (no aggregation)."""
     orders = erp.where(F.col("marketplace") == "ZOOM")
-    joined = join_sides(orders, lines, "numero_pedido", "full_outer", hot_rows=hot_rows)
+    joined = join_sides(orders, lines, "numero_pedido", "full_outer", hot=hot)
     rule = F.col("valor_ciclo") == F.col("total_filial_fup")
     return finish(joined, rule, ZOOM_COLUMNS, keep_presence=keep_presence)

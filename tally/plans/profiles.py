@@ -13,6 +13,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.functions import id_to_string, integer_id, strip_order_suffix
 from tally.operators import ledgers, reconcile
 from tally.types import MONEY
 
@@ -26,6 +27,7 @@ class Profile:
     settlement_key: str
     settlement_amount: Callable[[], Column]
     erp_channels: tuple[str, ...] | None  # None: every channel takes part
+    raw_key: Callable[[], Column]  # the settlement key computed from raw ledger text
 
 
 PROFILES: dict[str, Profile] = {
@@ -33,24 +35,29 @@ PROFILES: dict[str, Profile] = {
         "b2w", "b2w_ledger", ledgers.pivot_b2w, reconcile.reconcile_b2w, "entrega",
         lambda: F.col("venda_marketplace"),
         ("B2W_NEW_API", "LOJAS AMERICANAS", "SHOPTIME", "SUBMARINO"),
+        lambda: F.when(F.col("entrega").isNull(), F.lit("-1")).otherwise(integer_id(F.col("entrega"))),
     ),
     "carrefour": Profile(
         "carrefour", "carrefour_ledger", ledgers.pivot_carrefour, reconcile.reconcile_carrefour,
         "cod_pedido",
         lambda: (F.col("valor_do_pedido") + F.col("valor_do_envio_do_pedido")).cast(MONEY),
         ("CARREFOUR",),
+        lambda: strip_order_suffix(F.col("numero_pedido")),
     ),
     "colombo": Profile(
         "colombo", "colombo_ledger", ledgers.pivot_colombo, reconcile.reconcile_colombo,
         "numero_entrega", lambda: F.col("total"), ("COLOMBO",),
+        lambda: id_to_string(F.col("numero_entrega")),
     ),
     "viavarejo": Profile(
         "viavarejo", "viavarejo_ledger", ledgers.net_viavarejo, reconcile.reconcile_viavarejo,
         "numero_pedido", lambda: F.col("valor_transacao"), None,
+        lambda: id_to_string(F.col("numero_pedido")),
     ),
     "zoom": Profile(
         "zoom", "zoom_ledger", ledgers.zoom_lines, reconcile.reconcile_zoom, "numero_pedido",
         lambda: F.col("valor_ciclo"), ("ZOOM",),
+        lambda: integer_id(F.col("numero_pedido")),
     ),
 }
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions import channel_of, order_key_of
 from tally.operators import ledgers
 from tally.operators.erp import erp_orders
+from tally.operators.joins import find_hot_keys, hot_key_rows
 from tally.operators.reconcile import HAS_ERP, HAS_SETTLEMENT, reconcile_carrefour
-from tally.plans.profiles import PROFILES, profile
+from tally.plans.profiles import PROFILES, Profile, profile
 from tally.sources.tables import read_erp, read_lines
 from tally.types import MONEY
 
@@ -29,13 +31,50 @@ def settlement(spark: SparkSession, data_dir: str, marketplace: str) -> DataFram
     return p.prepare(read_lines(spark, data_dir, p.ledger))
 
 
+def hot_keys(
+    p: Profile, erp_lines: DataFrame, ledger_lines: DataFrame, *, by_batch: bool = True
+) -> dict | None:
+    """Hot (batch, key) pairs of one reconciliation, counted on the raw key columns.
+
+    Reads two columns per table and needs no parsing, so it costs a small fraction of the
+    reconciliation; disabled when the session sets ``tally.join.hotKeyRows`` to 0.
+    """
+    threshold = hot_key_rows(erp_lines.sparkSession)
+    if threshold is None:
+        return None
+    code = F.coalesce(F.col("cod_pedido_comprador"), F.lit(""))
+    erp = erp_lines
+    if p.erp_channels is not None:
+        erp = erp.where(channel_of(code).isin(*p.erp_channels))
+    batch = [F.col("report_date")] if by_batch else []
+    return find_hot_keys(
+        erp.select(*batch, order_key_of(code)),
+        ledger_lines.select(*batch, p.raw_key()),
+        threshold,
+    )
+
+
+def reconcile_lines(
+    marketplace: str, erp_lines: DataFrame, ledger_lines: DataFrame, *, keep_presence: bool = False
+) -> DataFrame:
+    """Raw ERP lines and raw ledger lines of one marketplace, reconciled per batch."""
+    p = profile(marketplace)
+    return p.reconcile(
+        erp_orders(erp_lines),
+        p.prepare(ledger_lines),
+        keep_presence=keep_presence,
+        hot=hot_keys(p, erp_lines, ledger_lines),
+    )
+
+
 def reconciled(
     spark: SparkSession, data_dir: str, marketplace: str, *, keep_presence: bool = False
 ) -> DataFrame:
     """One marketplace reconciled over every batch."""
     p = profile(marketplace)
-    return p.reconcile(
-        prepare_erp(spark, data_dir), settlement(spark, data_dir, p.name), keep_presence=keep_presence
+    return reconcile_lines(
+        p.name, read_erp(spark, data_dir), read_lines(spark, data_dir, p.ledger),
+        keep_presence=keep_presence,
     )
 
 
@@ -62,10 +101,25 @@ def reconcile_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_carrefour_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrefour with the suffix option: ERP keys lose their package suffix (``123-A`` -> ``123``)
     so they meet the settlement keys, which always lose it."""
-    orders = prepare_erp(spark, data_dir).withColumn(
+    p = profile("carrefour")
+    erp_lines = read_erp(spark, data_dir)
+    ledger_lines = read_lines(spark, data_dir, p.ledger)
+    orders = erp_orders(erp_lines).withColumn(
         "cod_pedido_comprador_num", F.substring_index(F.col("cod_pedido_comprador_num"), "-", 1)
     )
-    return reconcile_carrefour(orders, settlement(spark, data_dir, "carrefour"))
+    # The stripped keys are coarser than the raw ones, so hot keys are counted after stripping.
+    threshold = hot_key_rows(spark)
+    hot = None
+    if threshold is not None:
+        code = F.coalesce(F.col("cod_pedido_comprador"), F.lit(""))
+        hot = find_hot_keys(
+            erp_lines.where(channel_of(code) == "CARREFOUR").select(
+                "report_date", F.substring_index(order_key_of(code), "-", 1)
+            ),
+            ledger_lines.select("report_date", p.raw_key()),
+            threshold,
+        )
+    return reconcile_carrefour(orders, p.prepare(ledger_lines), hot=hot)
 
 
 def b2w_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +127,13 @@ def b2w_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     that arrive in a later batch than their order still meet it."""
     from tally.operators.reconcile import reconcile_b2w as join_b2w
 
-    orders = erp_orders(read_erp(spark, data_dir), by_batch=False)
-    pivot = ledgers.pivot_b2w(read_lines(spark, data_dir, "b2w_ledger"), by_batch=False)
-    return join_b2w(orders, pivot, by_batch=False)
+    p = profile("b2w")
+    erp_lines = read_erp(spark, data_dir)
+    ledger_lines = read_lines(spark, data_dir, p.ledger)
+    orders = erp_orders(erp_lines, by_batch=False)
+    pivot = ledgers.pivot_b2w(ledger_lines, by_batch=False)
+    hot = hot_keys(p, erp_lines, ledger_lines, by_batch=False)
+    return join_b2w(orders, pivot, by_batch=False, hot=hot)
 
 
 def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +176,10 @@ def status_counts(erp_lines: DataFrame, ledger_lines: dict[str, DataFrame]) -> D
 
     ``ledger_lines`` maps profile names to raw ledger lines in the line-table layout.
     """
-    orders = erp_orders(erp_lines)
     parts = []
     for name, lines in ledger_lines.items():
         p = profile(name)
-        rows = p.reconcile(orders, p.prepare(lines))
+        rows = reconcile_lines(p.name, erp_lines, lines)
         parts.append(
             rows.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(p.name).alias("profile"), "status", "rows")
