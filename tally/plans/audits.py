@@ -293,3 +293,32 @@ def triage_order(spark: SparkSession, data_dir: str) -> DataFrame:
     options = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "emptyValue": '""'}
     ranked.orderBy("position").write.options(**options).csv(path)
     return spark.read.options(**options).schema(ranked.schema).csv(path)
+
+
+def reconcile_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and compared amounts per marketplace, batch and status over all five profiles."""
+    return all_reconciled(spark, data_dir).groupBy("marketplace", "report_date", "status").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("erp_amount"), F.lit(0)).cast(MONEY).alias("erp_total"),
+        F.coalesce(F.sum("settlement_amount"), F.lit(0)).cast(MONEY).alias("settlement_total"),
+    )
+
+
+def reconciliation_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reconciliation status per marketplace and order key after applying every batch."""
+    from tally.operators.status_table import StatusTable, batch_statuses
+    from tally.workspace import run_dir
+
+    table = StatusTable(spark, run_dir(spark, "reconciliation_status"))
+    table.apply(batch_statuses(all_reconciled(spark, data_dir)))
+    return table.current()
+
+
+def fanout_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """B2W orders and settlements grouped into clusters linked by order keys or shared invoices."""
+    from tally.operators.clusters import fanout_clusters as clusters
+    from tally.operators.erp import B2W_CHANNELS
+
+    orders = erp_orders(read_erp(spark, data_dir)).where(F.col("marketplace").isin(*B2W_CHANNELS))
+    pivot = ledgers.pivot_b2w(read_lines(spark, data_dir, "b2w_ledger"))
+    return clusters(orders, pivot)

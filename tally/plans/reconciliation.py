@@ -7,6 +7,8 @@ on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,16 +138,48 @@ def b2w_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_b2w(orders, pivot, by_batch=False, hot=hot)
 
 
+def hot_keys_by_profile(
+    erp_lines: DataFrame, ledger_lines: dict[str, DataFrame]
+) -> dict[str, dict | None]:
+    """Hot (batch, key) pairs of several reconciliations, found in one aggregation job."""
+    threshold = hot_key_rows(erp_lines.sparkSession)
+    if threshold is None:
+        return {name: None for name in ledger_lines}
+    code = F.coalesce(F.col("cod_pedido_comprador"), F.lit(""))
+    left, right = [], []
+    for name, lines in ledger_lines.items():
+        p = profile(name)
+        erp = erp_lines
+        if p.erp_channels is not None:
+            erp = erp.where(channel_of(code).isin(*p.erp_channels))
+        left.append(erp.select(F.lit(p.name).alias("p"), "report_date", order_key_of(code).alias("k")))
+        right.append(lines.select(F.lit(p.name).alias("p"), "report_date", p.raw_key().alias("k")))
+    found = find_hot_keys(
+        reduce(DataFrame.unionByName, left), reduce(DataFrame.unionByName, right), threshold
+    )
+    split: dict[str, dict | None] = {name: {} for name in ledger_lines}
+    for (name, batch, key), salt_left in found.items():
+        split[name][(batch, key)] = salt_left
+    return split
+
+
 def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reconciliations in one table with the columns the audits share.
 
     ``marketplace`` is the profile name, ``channel`` the ERP sales channel, ``order_key`` the ERP
     key, ``settlement_key`` the profile's settlement key, ``erp_amount`` and
     ``settlement_amount`` the two compared totals, ``has_erp`` / ``has_settlement`` the origin.
+
+    The ERP order table feeds all five joins, so it is computed once and checkpointed to the
+    shared folder; each join then reads only its channels from it.
     """
+    erp_lines = read_erp(spark, data_dir)
+    ledger_lines = {name: read_lines(spark, data_dir, p.ledger) for name, p in PROFILES.items()}
+    hot = hot_keys_by_profile(erp_lines, ledger_lines)
+    orders = erp_orders(erp_lines).checkpoint()
     parts = []
     for name, p in PROFILES.items():
-        rows = reconciled(spark, data_dir, name, keep_presence=True)
+        rows = p.reconcile(orders, p.prepare(ledger_lines[name]), keep_presence=True, hot=hot[name])
         parts.append(
             rows.select(
                 F.lit(name).alias("marketplace"),
@@ -165,10 +199,7 @@ def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.col(HAS_SETTLEMENT).alias("has_settlement"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def status_counts(erp_lines: DataFrame, ledger_lines: dict[str, DataFrame]) -> DataFrame:
