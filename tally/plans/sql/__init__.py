@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used by the tests.
 
-Each file is named for the query it checks and reads the line tables as views of the same name.
+Each ``<query>.sql`` file is named for the query it checks and reads the line tables as views of
+the same name; ``{erp_orders}`` stands for the shared ERP order-table fragment.
 """
 
 from pathlib import Path
@@ -9,8 +10,10 @@ _HERE = Path(__file__).parent
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    fragment = (_HERE / "_erp_orders.sql").read_text(encoding="utf-8")
+    return text.replace("{erp_orders}", fragment)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
