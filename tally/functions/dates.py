@@ -22,7 +22,9 @@ def parse_br_date(text: Column) -> Column:
 def month_name(day: Column) -> Column:
     """Month bucket name of a date; ``ERRO`` when the date is missing."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.coalesce(F.element_at(names, F.month(day)), F.lit(MISSING_MONTH))
+    # The null test comes first: element_at on a literal array with a null index does not
+    # reliably give null.
+    return F.when(day.isNull(), F.lit(MISSING_MONTH)).otherwise(F.element_at(names, F.month(day)))
 
 
 def year_or_zero(day: Column) -> Column:
