@@ -322,3 +322,11 @@ def fanout_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = erp_orders(read_erp(spark, data_dir)).where(F.col("marketplace").isin(*B2W_CHANNELS))
     pivot = ledgers.pivot_b2w(read_lines(spark, data_dir, "b2w_ledger"))
     return clusters(orders, pivot)
+
+
+def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mismatch risk of the ERP orders of the newest batches, learned from the older ones."""
+    from tally.operators.risk import fit_and_score, order_features, training_rows
+
+    rows = training_rows(all_reconciled(spark, data_dir), order_features(read_erp(spark, data_dir)))
+    return fit_and_score(rows.checkpoint())

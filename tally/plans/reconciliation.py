@@ -205,17 +205,18 @@ def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_counts(erp_lines: DataFrame, ledger_lines: dict[str, DataFrame]) -> DataFrame:
     """Reconcile raw ERP lines against each given marketplace ledger and count rows per status.
 
-    ``ledger_lines`` maps profile names to raw ledger lines in the line-table layout.
+    ``ledger_lines`` maps profile names to raw ledger lines in the line-table layout. The ERP
+    order table is computed once (checkpointed) and the hot keys of all reconciliations are
+    found in one job.
     """
+    hot = hot_keys_by_profile(erp_lines, ledger_lines)
+    orders = erp_orders(erp_lines).checkpoint()
     parts = []
     for name, lines in ledger_lines.items():
         p = profile(name)
-        rows = reconcile_lines(p.name, erp_lines, lines)
+        rows = p.reconcile(orders, p.prepare(lines), hot=hot[name])
         parts.append(
             rows.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(p.name).alias("profile"), "status", "rows")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
