@@ -290,7 +290,8 @@ def triage_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ranked = triage_rows(spark, data_dir)
     path = run_dir(spark, "triage_order")
-    options = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "emptyValue": '""'}
+    options = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     ranked.orderBy("position").write.options(**options).csv(path)
     return spark.read.options(**options).schema(ranked.schema).csv(path)
 

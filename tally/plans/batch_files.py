@@ -198,7 +198,7 @@ def _check_headers(files: DataFrame, required: set[str], what: str, batches: lis
             raise ValueError(f"{what} exports of {batch} lack required columns: {missing}")
 
 
-def _bad_erp(policy: str):
+def _bad_erp():
     return (F.col("kind") == "unreadable") | (
         (F.col("kind") == "record") & (F.col("n_fields") > F.col("header_fields"))
     )
@@ -237,7 +237,7 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     skipped_files = erp_recs.where(F.col("kind") == "unreadable").select("report_date", "file_path")
     if erp_policy == STRICT:
         erp_recs = exports.fail_if(
-            erp_recs, _bad_erp(erp_policy), F.concat(F.lit("bad ERP export "), F.col("file_path"))
+            erp_recs, _bad_erp(), F.concat(F.lit("bad ERP export "), F.col("file_path"))
         )
     if settlement_policy == STRICT:
         bad = ((F.col("kind") == "record") & (F.col("n_fields") > F.col("header_fields"))) | F.col(

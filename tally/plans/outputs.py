@@ -6,6 +6,7 @@ disk, so a reader sees exactly what a downstream user of the files would.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,14 @@ def replace_batch_output(spark: SparkSession, data_dir: str) -> DataFrame:
     )  # batch names only: two per month at most
     root = run_dir(spark, "replace_batch_output")
     for run in (first, second):
-        for batch in batches:
-            buckets.replace_batch_results(
-                run.where(F.col("report_date") == batch), f"{root}/{batch}/resultado"
-            )
+        # Each batch folder is its own write; they run concurrently as separate Spark jobs.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(
+                lambda batch: buckets.replace_batch_results(
+                    run.where(F.col("report_date") == batch), f"{root}/{batch}/resultado"
+                ),
+                batches,
+            ))
     schema = buckets._schema_with(second.drop("report_date"), buckets.BUCKET_TYPES[1:])
     found = [
         spark.read.schema(schema).parquet(f"{root}/{batch}/resultado")
