@@ -43,9 +43,14 @@ class RecomputeTouched:
         touched = [tuple(r) for r in micro.select(*self.keys).distinct().collect()]
         if not touched:
             return
-        touched_df = spark.createDataFrame(touched, ", ".join(f"{k} string" for k in self.keys))
-        stored = spark.read.schema(schema).parquet(self.lines_path)
-        stored = stored.join(F.broadcast(touched_df), self.keys, "left_semi")
+        # A predicate on partition columns only: the scan lists and reads just those partitions.
+        cond = F.lit(False)
+        for values in touched:
+            match = F.lit(True)
+            for k, v in zip(self.keys, values):
+                match = match & (F.col(k) == F.lit(v))
+            cond = cond | match
+        stored = spark.read.schema(schema).parquet(self.lines_path).where(cond)
         result = self.compute(stored)
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             *self.keys
