@@ -28,6 +28,8 @@ HOT_ROWS_CONF = "tally.join.hotKeyRows"
 DEFAULT_HOT_ROWS = 500_000
 MAX_HOT_KEYS = 1_000
 DEFAULT_BUCKETS = 64
+SAMPLE_HITS = 20_000
+SAMPLE_SEED = 17
 
 _SALT = "_tally_salt"
 _LEFT_HOT = "_tally_left_hot"
@@ -47,30 +49,46 @@ def _plain(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], how: st
     return left.join(right, cond, how)
 
 
+def sample_fraction(hot_rows: int, expected_hits: int = SAMPLE_HITS) -> float:
+    """Sampling rate at which a key with ``hot_rows`` rows shows ``expected_hits`` times."""
+    return min(1.0, expected_hits / hot_rows)
+
+
 def find_hot_keys(
     left_keys: DataFrame,
     right_keys: DataFrame,
     hot_rows: int,
     max_hot_keys: int = MAX_HOT_KEYS,
+    *,
+    fraction: float | None = None,
 ) -> dict[tuple, bool]:
     """Keys holding at least ``hot_rows`` rows on either side, in one aggregation job.
 
     ``left_keys`` and ``right_keys`` hold only the key columns, in join order. They may be
     cheap projections of the raw inputs rather than the prepared sides: any side holding fewer
     rows per key than its input, a key that is hot in the prepared side is hot in the input too.
-    Returns ``{key: salt_left}``; at most ``max_hot_keys`` of the hottest keys per side reach the
-    driver (twice that in all), so what is collected does not grow with the data.
+
+    Keys are counted on a seeded Bernoulli sample (``fraction``, by default sized so that a key
+    of exactly ``hot_rows`` rows is expected 20,000 times) and a key counts as hot from half its
+    expected hits. Detection only steers how a key is joined, never what the join returns, so a
+    missed or extra hot key changes speed, not results. At most ``max_hot_keys`` of the hottest
+    keys per side reach the driver, so what is collected does not grow with the data.
     """
+    fraction = sample_fraction(hot_rows) if fraction is None else fraction
     names = [f"_tally_k{i}" for i in range(len(left_keys.columns))]
     left_tagged = left_keys.toDF(*names).withColumn("_left", F.lit(True))
     right_tagged = right_keys.toDF(*names).withColumn("_left", F.lit(False))
+    if fraction < 1.0:
+        left_tagged = left_tagged.sample(fraction=fraction, seed=SAMPLE_SEED)
+        right_tagged = right_tagged.sample(fraction=fraction, seed=SAMPLE_SEED)
     not_null = F.lit(True)
     for n in names:
         not_null = not_null & F.col(n).isNotNull()
+    cut = max(1, int(hot_rows * fraction / 2)) if fraction < 1.0 else hot_rows
     counts = (
         left_tagged.unionByName(right_tagged).where(not_null)
         .groupBy("_left", *names).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= hot_rows)
+        .where(F.col("_n") >= cut)
     )
     rows = counts.orderBy(F.col("_n").desc()).limit(2 * max_hot_keys).collect()
     hot: dict[tuple, bool] = {}

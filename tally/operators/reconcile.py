@@ -9,6 +9,9 @@ row per pair.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,54 +97,84 @@ def finish(joined: DataFrame, rule: Column, settlement_columns: list[str], *, by
     )
 
 
-def reconcile_b2w(erp: DataFrame, pivot: DataFrame, *, by_batch: bool = True,
+Accessor = Callable[[str], Column]
+
+
+@dataclass(frozen=True)
+class MatchSpec:
+    """How one marketplace is matched: which ERP channels take part (None: all), the
+    settlement key, the join type, the rule (a function of an accessor for settlement columns)
+    and the settlement columns of the report."""
+
+    name: str
+    channels: tuple[str, ...] | None
+    key: str
+    how: str
+    rule: Callable[[Accessor], Column]
+    columns: list[str]
+
+
+SPECS: dict[str, MatchSpec] = {
+    "b2w": MatchSpec(
+        "b2w", tuple(B2W_CHANNELS), "entrega", "full_outer",
+        lambda s: F.col("total_filial_fup") == s("venda_marketplace"), B2W_COLUMNS,
+    ),
+    "carrefour": MatchSpec(
+        "carrefour", ("CARREFOUR",), "cod_pedido", "full_outer",
+        lambda s: (F.col("total_com_ipi") == s("valor_do_pedido"))
+        & (F.col("frete") == s("valor_do_envio_do_pedido")),
+        CARREFOUR_COLUMNS,
+    ),
+    "colombo": MatchSpec(
+        "colombo", ("COLOMBO",), "numero_entrega", "full_outer",
+        lambda s: F.col("total_filial_fup") == s("total"), COLOMBO_COLUMNS,
+    ),
+    # ERP orders without a settlement partner are left out, and the ERP side is not filtered by
+    # channel: an order of another channel with the same number still pairs.
+    "viavarejo": MatchSpec(
+        "viavarejo", None, "numero_pedido", "right_outer",
+        lambda s: F.abs(F.col("total_filial_fup")) == F.abs(s("valor_transacao")), VIAVAREJO_COLUMNS,
+    ),
+    "zoom": MatchSpec(
+        "zoom", ("ZOOM",), "numero_pedido", "full_outer",
+        lambda s: s("valor_ciclo") == F.col("total_filial_fup"), ZOOM_COLUMNS,
+    ),
+}
+
+
+def reconcile_one(spec: MatchSpec, erp: DataFrame, settlement: DataFrame, *, by_batch: bool = True,
                   keep_presence: bool = False, hot=None) -> DataFrame:
-    """ERP orders of the four B2W channels against the B2W delivery groups (full outer).
+    """One marketplace: channel filter, join on (batch, key), rule and status."""
+    orders = erp if spec.channels is None else erp.where(F.col("marketplace").isin(*spec.channels))
+    joined = join_sides(orders, settlement, spec.key, spec.how, by_batch=by_batch, hot=hot)
+    return finish(joined, spec.rule(F.col), spec.columns, by_batch=by_batch, keep_presence=keep_presence)
 
-    Both compared totals are exact cents, so the rounding of the original rule is the identity.
-    """
-    orders = erp.where(F.col("marketplace").isin(*B2W_CHANNELS))
-    joined = join_sides(orders, pivot, "entrega", "full_outer", by_batch=by_batch, hot=hot)
-    rule = F.col("total_filial_fup") == F.col("venda_marketplace")
-    return finish(joined, rule, B2W_COLUMNS, by_batch=by_batch, keep_presence=keep_presence)
+
+def reconcile_b2w(erp: DataFrame, pivot: DataFrame, *, by_batch: bool = True,
+                  keep_presence: bool = False, hot=None) -> DataFrame:
+    """ERP orders of the four B2W channels against the B2W delivery groups (full outer)."""
+    return reconcile_one(SPECS["b2w"], erp, pivot, by_batch=by_batch, keep_presence=keep_presence, hot=hot)
 
 
 def reconcile_carrefour(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False,
                         hot=None) -> DataFrame:
     """Carrefour orders against Carrefour settlement orders: goods and freight compared apart."""
-    orders = erp.where(F.col("marketplace") == "CARREFOUR")
-    joined = join_sides(orders, pivot, "cod_pedido", "full_outer", hot=hot)
-    rule = (F.col("total_com_ipi") == F.col("valor_do_pedido")) & (
-        F.col("frete") == F.col("valor_do_envio_do_pedido")
-    )
-    return finish(joined, rule, CARREFOUR_COLUMNS, keep_presence=keep_presence)
+    return reconcile_one(SPECS["carrefour"], erp, pivot, keep_presence=keep_presence, hot=hot)
 
 
 def reconcile_colombo(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False,
                       hot=None) -> DataFrame:
     """Colombo orders against delivery groups; one instalment times the count is the total."""
-    orders = erp.where(F.col("marketplace") == "COLOMBO")
-    joined = join_sides(orders, pivot, "numero_entrega", "full_outer", hot=hot)
-    rule = F.col("total_filial_fup") == F.col("total")
-    return finish(joined, rule, COLOMBO_COLUMNS, keep_presence=keep_presence)
+    return reconcile_one(SPECS["colombo"], erp, pivot, keep_presence=keep_presence, hot=hot)
 
 
 def reconcile_viavarejo(erp: DataFrame, net: DataFrame, *, keep_presence: bool = False,
                         hot=None) -> DataFrame:
-    """Every settled Via Varejo order against ERP orders of any channel, sign ignored.
-
-    ERP orders without a settlement partner are left out (a right outer join), so the ERP side is
-    not filtered by channel: an order of another channel with the same number still pairs.
-    """
-    joined = join_sides(erp, net, "numero_pedido", "right_outer", hot=hot)
-    rule = F.abs(F.col("total_filial_fup")) == F.abs(F.col("valor_transacao"))
-    return finish(joined, rule, VIAVAREJO_COLUMNS, keep_presence=keep_presence)
+    """Every settled Via Varejo order against ERP orders of any channel, sign ignored."""
+    return reconcile_one(SPECS["viavarejo"], erp, net, keep_presence=keep_presence, hot=hot)
 
 
 def reconcile_zoom(erp: DataFrame, lines: DataFrame, *, keep_presence: bool = False,
                    hot=None) -> DataFrame:
     """Zoom ERP orders against payment-cycle lines one by one (no aggregation)."""
-    orders = erp.where(F.col("marketplace") == "ZOOM")
-    joined = join_sides(orders, lines, "numero_pedido", "full_outer", hot=hot)
-    rule = F.col("valor_ciclo") == F.col("total_filial_fup")
-    return finish(joined, rule, ZOOM_COLUMNS, keep_presence=keep_presence)
+    return reconcile_one(SPECS["zoom"], erp, lines, keep_presence=keep_presence, hot=hot)

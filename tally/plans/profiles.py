@@ -25,7 +25,7 @@ class Profile:
     prepare: Callable[[DataFrame], DataFrame]
     reconcile: Callable[..., DataFrame]
     settlement_key: str
-    settlement_amount: Callable[[], Column]
+    settlement_amount: Callable[[Callable[[str], Column]], Column]  # of a column accessor
     erp_channels: tuple[str, ...] | None  # None: every channel takes part
     raw_key: Callable[[], Column]  # the settlement key computed from raw ledger text
 
@@ -33,30 +33,30 @@ class Profile:
 PROFILES: dict[str, Profile] = {
     "b2w": Profile(
         "b2w", "b2w_ledger", ledgers.pivot_b2w, reconcile.reconcile_b2w, "entrega",
-        lambda: F.col("venda_marketplace"),
+        lambda s: s("venda_marketplace"),
         ("B2W_NEW_API", "LOJAS AMERICANAS", "SHOPTIME", "SUBMARINO"),
         lambda: F.when(F.col("entrega").isNull(), F.lit("-1")).otherwise(integer_id(F.col("entrega"))),
     ),
     "carrefour": Profile(
         "carrefour", "carrefour_ledger", ledgers.pivot_carrefour, reconcile.reconcile_carrefour,
         "cod_pedido",
-        lambda: (F.col("valor_do_pedido") + F.col("valor_do_envio_do_pedido")).cast(MONEY),
+        lambda s: (s("valor_do_pedido") + s("valor_do_envio_do_pedido")).cast(MONEY),
         ("CARREFOUR",),
         lambda: strip_order_suffix(F.col("numero_pedido")),
     ),
     "colombo": Profile(
         "colombo", "colombo_ledger", ledgers.pivot_colombo, reconcile.reconcile_colombo,
-        "numero_entrega", lambda: F.col("total"), ("COLOMBO",),
+        "numero_entrega", lambda s: s("total"), ("COLOMBO",),
         lambda: id_to_string(F.col("numero_entrega")),
     ),
     "viavarejo": Profile(
         "viavarejo", "viavarejo_ledger", ledgers.net_viavarejo, reconcile.reconcile_viavarejo,
-        "numero_pedido", lambda: F.col("valor_transacao"), None,
+        "numero_pedido", lambda s: s("valor_transacao"), None,
         lambda: id_to_string(F.col("numero_pedido")),
     ),
     "zoom": Profile(
         "zoom", "zoom_ledger", ledgers.zoom_lines, reconcile.reconcile_zoom, "numero_pedido",
-        lambda: F.col("valor_ciclo"), ("ZOOM",),
+        lambda s: s("valor_ciclo"), ("ZOOM",),
         lambda: integer_id(F.col("numero_pedido")),
     ),
 }

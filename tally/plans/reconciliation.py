@@ -141,7 +141,8 @@ def b2w_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_keys_by_profile(
     erp_lines: DataFrame, ledger_lines: dict[str, DataFrame]
 ) -> dict[str, dict | None]:
-    """Hot (batch, key) pairs of several reconciliations, found in one aggregation job."""
+    """Hot (batch, key) pairs of several reconciliations, found in one aggregation job over the
+    raw key columns (see :func:`tally.operators.joins.find_hot_keys`)."""
     threshold = hot_key_rows(erp_lines.sparkSession)
     if threshold is None:
         return {name: None for name in ledger_lines}
@@ -163,23 +164,33 @@ def hot_keys_by_profile(
     return split
 
 
+def reconcile_all(erp_lines: DataFrame, ledger_lines: dict[str, DataFrame],
+                  *, keep_presence: bool = False) -> dict[str, DataFrame]:
+    """Several marketplaces reconciled over one ERP order table, hot keys found in one job."""
+    hot = hot_keys_by_profile(erp_lines, ledger_lines)
+    orders = erp_orders(erp_lines)
+    return {
+        name: profile(name).reconcile(
+            orders, profile(name).prepare(lines), keep_presence=keep_presence, hot=hot[name]
+        )
+        for name, lines in ledger_lines.items()
+    }
+
+
 def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reconciliations in one table with the columns the audits share.
 
     ``marketplace`` is the profile name, ``channel`` the ERP sales channel, ``order_key`` the ERP
     key, ``settlement_key`` the profile's settlement key, ``erp_amount`` and
     ``settlement_amount`` the two compared totals, ``has_erp`` / ``has_settlement`` the origin.
-
-    The ERP order table feeds all five joins, so it is computed once and checkpointed to the
-    shared folder; each join then reads only its channels from it.
+    The five joins form one plan; each reads only its channels of the ERP table (the channel
+    filter reaches the scan), which measured faster than sharing a checkpointed ERP table.
     """
     erp_lines = read_erp(spark, data_dir)
     ledger_lines = {name: read_lines(spark, data_dir, p.ledger) for name, p in PROFILES.items()}
-    hot = hot_keys_by_profile(erp_lines, ledger_lines)
-    orders = erp_orders(erp_lines).checkpoint()
     parts = []
-    for name, p in PROFILES.items():
-        rows = p.reconcile(orders, p.prepare(ledger_lines[name]), keep_presence=True, hot=hot[name])
+    for name, rows in reconcile_all(erp_lines, ledger_lines, keep_presence=True).items():
+        p = PROFILES[name]
         parts.append(
             rows.select(
                 F.lit(name).alias("marketplace"),
@@ -191,7 +202,7 @@ def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
                 "dt_abertura",
                 "total_com_ipi",
                 F.col("total_filial_fup").alias("erp_amount"),
-                p.settlement_amount().cast(MONEY).alias("settlement_amount"),
+                p.settlement_amount(F.col).cast(MONEY).alias("settlement_amount"),
                 F.col(p.settlement_key).alias("settlement_key"),
                 "total_igual",
                 "status",
@@ -205,18 +216,11 @@ def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_counts(erp_lines: DataFrame, ledger_lines: dict[str, DataFrame]) -> DataFrame:
     """Reconcile raw ERP lines against each given marketplace ledger and count rows per status.
 
-    ``ledger_lines`` maps profile names to raw ledger lines in the line-table layout. The ERP
-    order table is computed once (checkpointed) and the hot keys of all reconciliations are
-    found in one job.
+    ``ledger_lines`` maps profile names to raw ledger lines in the line-table layout.
     """
-    hot = hot_keys_by_profile(erp_lines, ledger_lines)
-    orders = erp_orders(erp_lines).checkpoint()
-    parts = []
-    for name, lines in ledger_lines.items():
-        p = profile(name)
-        rows = p.reconcile(orders, p.prepare(lines), hot=hot[name])
-        parts.append(
-            rows.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(p.name).alias("profile"), "status", "rows")
-        )
+    parts = [
+        rows.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("profile"), "status", "rows")
+        for name, rows in reconcile_all(erp_lines, ledger_lines).items()
+    ]
     return reduce(DataFrame.unionByName, parts)
