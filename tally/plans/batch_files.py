@@ -185,6 +185,11 @@ def _lines(recs: DataFrame, headers: dict[str, str]) -> DataFrame:
     )
 
 
+def _stage(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _check_headers(files: DataFrame, required: set[str], what: str, batches: list[str]) -> None:
     """Fail before processing when a batch's files together lack a required column."""
     headers = exports.records(files, header_only=True).where(F.col("kind") == "header")
@@ -229,8 +234,11 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
         mp_files, set(SETTLEMENT_HEADERS[m]) - OPTIONAL_SETTLEMENT_HEADERS, f"{m} settlement", report_dates
     )
 
-    erp_recs = exports.records(erp_files)
-    mp_recs = exports.records(mp_files)
+    # Tokenising runs Python over every byte, so each side is tokenised once and staged as
+    # parquet in the shared folder; every later step reads the staged records.
+    work = run_dir(spark, f"batch-{m}")
+    erp_recs = _stage(exports.records(erp_files), f"{work}/erp_records")
+    mp_recs = _stage(exports.records(mp_files), f"{work}/settlement_records")
     skipped_records = exports.long_records(erp_recs).select(
         "report_date", "file_path", "record_no", "n_fields", "header_fields"
     )
@@ -251,7 +259,7 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     orders = erp_orders(erp_lines).checkpoint()
     rows = p.reconcile(orders, p.prepare(ledger_lines), hot=hot_keys(p, erp_lines, ledger_lines))
 
-    staged_path = run_dir(spark, f"batch-{m}")
+    staged_path = f"{work}/reconciled"
     rows.write.partitionBy("report_date").parquet(staged_path)
     staged = spark.read.schema(rows.schema).parquet(staged_path)
 
@@ -320,12 +328,18 @@ def batch_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
 def reconcile_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
                       output_root: str | None = None) -> DataFrame:
     """Run the batch job on every batch folder with exports on both sides; written buckets."""
+    from concurrent.futures import ThreadPoolExecutor
+
     per_marketplace: dict[str, list[str]] = {}
     for m, d in batch_folders(spark, root):
         per_marketplace.setdefault(m, []).append(d)
-    runs = [
-        run_batches(spark, root, m, dates, erp_policy=policy, settlement_policy=policy,
-                    output_root=output_root).buckets
-        for m, dates in sorted(per_marketplace.items())
-    ]
+
+    def run(item):
+        m, dates = item
+        return run_batches(spark, root, m, dates, erp_policy=policy, settlement_policy=policy,
+                           output_root=output_root).buckets
+
+    # Marketplaces are independent; their jobs share the cluster concurrently.
+    with ThreadPoolExecutor(max_workers=len(per_marketplace) or 1) as pool:
+        runs = list(pool.map(run, sorted(per_marketplace.items())))
     return reduce(DataFrame.unionByName, runs)
