@@ -272,7 +272,7 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
         list(pool.map(write, report_dates))
 
-    schema = buckets._schema_with(rows.drop("report_date"), buckets.BUCKET_TYPES[1:])
+    schema = buckets.schema_with(rows.drop("report_date"), buckets.BUCKET_TYPES[1:])
     counted = [
         buckets.bucket_counts(spark, folders[d], schema, ["year", "month_name", "verdict"])
         .select(F.lit(d).alias("report_date"), "*")

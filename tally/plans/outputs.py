@@ -30,7 +30,7 @@ def write_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reconciled(spark, data_dir, "b2w")
     path = run_dir(spark, "write_by_month")
     keys = buckets.write_by_month(rows, path)
-    schema = buckets._schema_with(rows, buckets.BUCKET_TYPES[:3])
+    schema = buckets.schema_with(rows, buckets.BUCKET_TYPES[:3])
     return buckets.bucket_counts(spark, path, schema, keys)
 
 
@@ -39,7 +39,7 @@ def write_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reconciled(spark, data_dir, "b2w")
     path = run_dir(spark, "write_by_verdict")
     keys = buckets.write_by_verdict(rows, path)
-    schema = buckets._schema_with(rows, buckets.BUCKET_TYPES)
+    schema = buckets.schema_with(rows, buckets.BUCKET_TYPES)
     return buckets.bucket_counts(spark, path, schema, keys)
 
 
@@ -69,7 +69,7 @@ def replace_batch_output(spark: SparkSession, data_dir: str) -> DataFrame:
                 ),
                 batches,
             ))
-    schema = buckets._schema_with(second.drop("report_date"), buckets.BUCKET_TYPES[1:])
+    schema = buckets.schema_with(second.drop("report_date"), buckets.BUCKET_TYPES[1:])
     found = [
         spark.read.schema(schema).parquet(f"{root}/{batch}/resultado")
         .groupBy("year", "month_name", "verdict").agg(F.count(F.lit(1)).alias("rows"))

@@ -27,7 +27,7 @@ def with_buckets(rows: DataFrame, *, verdict: bool = True) -> DataFrame:
     return rows.withColumns(cols)
 
 
-def _schema_with(rows: DataFrame, extra: list[tuple[str, T.DataType]]) -> T.StructType:
+def schema_with(rows: DataFrame, extra: list[tuple[str, T.DataType]]) -> T.StructType:
     names = {f.name for f in rows.schema.fields}
     fields = list(rows.schema.fields) + [T.StructField(n, t) for n, t in extra if n not in names]
     return T.StructType(fields)

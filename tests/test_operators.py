@@ -99,3 +99,20 @@ def test_fanout_clusters_match_union_find(spark):
         for root, m in members.items()
     )
     assert got == want
+
+
+def test_sampled_detection_finds_a_key_holding_a_third_of_the_rows(spark):
+    n = 90_000
+    left = spark.range(n).select(
+        F.lit("d").alias("d"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k")
+    )
+    right = spark.range(10).select(F.lit("d").alias("d"), F.col("id").cast("string").alias("k"))
+    # A key counts as hot from 20,000 rows; detection counts a 5% sample.
+    hot = find_hot_keys(left, right, 20_000, fraction=0.05)
+    assert hot == {("d", "hot"): True}
+    lk = left.select(F.col("d").alias("ld"), F.col("k").alias("lk"), F.col("k").alias("lv"))
+    rk = right.select(F.col("d").alias("rd"), F.col("k").alias("rk"))
+    salted = outer_join(lk, rk, [("ld", "rd"), ("lk", "rk")], "full_outer", hot=hot, buckets=8)
+    plain = outer_join(lk, rk, [("ld", "rd"), ("lk", "rk")], "full_outer")
+    assert salted.count() == plain.count() == n + 4  # right keys 0, 3, 6 and 9 have no partner
+    assert salted.where(F.col("rk").isNotNull()).count() == plain.where(F.col("rk").isNotNull()).count()

@@ -22,7 +22,7 @@ def test_verdict_buckets_hold_every_row_once(spark, tables, tmp_path):
     rows = reconciliation.reconcile_b2w(spark, tables)
     path = str(tmp_path / "out")
     buckets.write_by_verdict(rows, path)
-    schema = buckets._schema_with(rows, buckets.BUCKET_TYPES)
+    schema = buckets.schema_with(rows, buckets.BUCKET_TYPES)
     back = spark.read.schema(schema).parquet(path).select(*rows.columns)
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, rows.collect()))
     got = {(r.month_name, r.verdict): r.rows for r in outputs.write_by_verdict(spark, tables).collect()}
