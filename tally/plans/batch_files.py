@@ -128,7 +128,7 @@ def scan_erp(spark: SparkSession, root: str, *, policy: str = STRICT,
         spark, root, side="fup", marketplaces=[marketplace] if marketplace else None,
         report_date=report_date,
     )
-    recs = exports.records(files)
+    recs = exports.records(files, bind=list(ERP_HEADERS))
     if policy == STRICT:
         bad = (F.col("kind") == "unreadable") | (
             (F.col("kind") == "record") & (F.col("n_fields") > F.col("header_fields"))
@@ -137,7 +137,7 @@ def scan_erp(spark: SparkSession, root: str, *, policy: str = STRICT,
     kept = recs.where((F.col("kind") == "record") & (F.col("n_fields") <= F.col("header_fields")))
     return kept.select(
         "marketplace", "report_date", "file_path", "record_no",
-        *[exports.field(h).alias(c) for h, c in ERP_HEADERS.items()],
+        *[exports.bound_field(i).alias(c) for i, c in enumerate(ERP_HEADERS.values())],
     )
 
 
@@ -176,12 +176,13 @@ class BatchRun:
 
 
 def _lines(recs: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """Line-table rows from records bound to ``headers`` (in their order)."""
     kept = recs.where((F.col("kind") == "record") & (F.col("n_fields") <= F.col("header_fields")))
     return kept.select(
         "report_date",
         F.regexp_extract("file_path", r"([^/]+)$", 1).alias("source_file"),
         (F.col("record_no") + 1).cast("int").alias("line_no"),
-        *[exports.field(h).alias(c) for h, c in headers.items()],
+        *[exports.bound_field(i).alias(c) for i, c in enumerate(headers.values())],
     )
 
 
@@ -237,8 +238,10 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     # Tokenising runs Python over every byte, so each side is tokenised once and staged as
     # parquet in the shared folder; every later step reads the staged records.
     work = run_dir(spark, f"batch-{m}")
-    erp_recs = _stage(exports.records(erp_files), f"{work}/erp_records")
-    mp_recs = _stage(exports.records(mp_files), f"{work}/settlement_records")
+    erp_recs = _stage(exports.records(erp_files, bind=list(ERP_HEADERS)), f"{work}/erp_records")
+    mp_recs = _stage(
+        exports.records(mp_files, bind=list(SETTLEMENT_HEADERS[m])), f"{work}/settlement_records"
+    )
     skipped_records = exports.long_records(erp_recs).select(
         "report_date", "file_path", "record_no", "n_fields", "header_fields"
     )
