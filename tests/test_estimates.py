@@ -55,3 +55,45 @@ def test_arrival_counts_match_pandas(spark, sf001):
         delay = int((g.received_at.max() - start) / np.timedelta64(1, "D") // 1)
         want[(src, day)] = (len(g), g.source_file.nunique(), delay)
     assert got == want
+
+
+def test_risk_model_beats_chance_on_held_out_batches(spark, sf001):
+    scored = audits.mismatch_risk_model(spark, sf001)
+    rows = scored.collect()
+    assert rows and 0.6 < rows[0].holdout_auc <= 1.0
+    assert all(0.0 <= r.risk <= 1.0 for r in rows)
+    newest = {r.report_date for r in rows}
+    history = {r.report_date for r in reconciliation.prepare_erp(spark, sf001).select("report_date").distinct().collect()}
+    assert newest and newest < history  # only the newest batches are scored
+
+
+def test_clusters_match_union_find_on_real_tables(spark, sf0001):
+    from collections import defaultdict
+    from decimal import Decimal
+
+    clusters = {(r.report_date, r.cluster_key): r for r in audits.fanout_clusters(spark, sf0001).collect()}
+    orders = reconciliation.prepare_erp(spark, sf0001).where(
+        F.col("marketplace").isin("B2W_NEW_API", "LOJAS AMERICANAS", "SHOPTIME", "SUBMARINO")).collect()
+    pivot = ledger_views.pivot_b2w(spark, sf0001).collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for o in orders:
+        a, b = find((o.report_date, "k", o.cod_pedido_comprador_num)), find((o.report_date, "n", o.nota_fiscal))
+        parent[a] = b
+    members = defaultdict(lambda: [0, 0, Decimal(0), Decimal(0), []])
+    for o in orders:
+        m = members[find((o.report_date, "k", o.cod_pedido_comprador_num))]
+        m[0] += 1; m[2] += o.total_filial_fup; m[4].append(o.cod_pedido_comprador_num)
+    for p in pivot:
+        m = members[find((p.report_date, "k", p.entrega))]
+        m[1] += 1; m[3] += p.venda_marketplace; m[4].append(p.entrega)
+    want = {(root[0], min(m[4])): (m[0], m[1], m[2], m[3]) for root, m in members.items()}
+    got = {k: (r.erp_rows, r.settlement_rows, r.erp_total, r.settlement_total) for k, r in clusters.items()}
+    assert got == want
