@@ -36,7 +36,8 @@ def order_features(erp_lines: DataFrame) -> DataFrame:
 
 
 def training_rows(reconciled: DataFrame, features: DataFrame) -> DataFrame:
-    """Rows present on both sides, with features and the mismatch label."""
+    """Reconciled rows with an ERP side, with features and the mismatch label; the label is
+    meaningful where a settlement side exists (training uses only those rows)."""
     both = reconciled.where(F.col("has_erp"))
     key_rows = both.groupBy("marketplace", "report_date", "order_key").agg(
         F.count_distinct("cod_pedido_comprador", "nota_fiscal", "dt_abertura").alias("key_rows")

@@ -146,3 +146,10 @@ def test_batch_job_writes_buckets_and_replaces(spark, root, tmp_path):
 def test_unknown_marketplace_fails_before_reading(spark, root):
     with pytest.raises(ValueError):
         B.run_batch(spark, root, "amazon")
+
+
+def test_command_line_runs_a_batch(spark, root, tmp_path):
+    from tally.__main__ import main
+
+    assert main([root, "b2w", "2020-03-16", "--tolerant", "--output-root", str(tmp_path)]) == 0
+    assert (tmp_path / "reports/b2w/2020-03-16/resultado/_tally_results").exists()
