@@ -40,7 +40,7 @@ def _labels(edges: DataFrame) -> DataFrame:
             "report_date", "v", F.least("label", F.coalesce("m", "label")).alias("label"),
             (F.col("m") < F.col("label")).alias("changed"),
         ).checkpoint()
-        if new.where(F.col("changed")).limit(1).count() == 0:
+        if new.where(F.col("changed")).isEmpty():
             return new.drop("changed")
         labels = new.drop("changed")
 

@@ -53,7 +53,8 @@ def replace_batch_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
     erp = erp_orders(read_erp(spark, data_dir))
     pivot = pivot_b2w(read_lines(spark, data_dir, "b2w_ledger"))
-    first = _staged(spark, reconcile_b2w(erp, pivot.limit(0)), "replace_batch_output_first")
+    no_settlements = pivot.where(F.lit(False))  # the first run sees an empty settlement side
+    first = _staged(spark, reconcile_b2w(erp, no_settlements), "replace_batch_output_first")
     second = _staged(spark, reconciled(spark, data_dir, "b2w"), "replace_batch_output_second")
     batches = sorted(
         r.report_date for r in first.select("report_date").union(second.select("report_date"))
