@@ -4,7 +4,6 @@ batch job. Every file here is made up for the test."""
 from __future__ import annotations
 
 import os
-from decimal import Decimal as D
 
 import pytest
 
