@@ -159,8 +159,14 @@ def dedupe_carrefour(lines: DataFrame, *, by_batch: bool = True) -> DataFrame:
 
 
 def carrefour_dedupe_counts(ledger: DataFrame) -> DataFrame:
-    """How many raw lines share each deduplication identity."""
-    return carrefour_lines(ledger).groupBy("report_date", "numero_pedido", "tipo", "amount").agg(
+    """How many raw lines share each deduplication identity (batch, raw order number, type,
+    parsed amount). Lines whose amount does not parse are left out; a blank type is an identity
+    of its own here, although the reconciliation rejects such lines afterwards."""
+    amount = parse_dot_decimal(F.col("quantidade_paga"))
+    lines = lines_with_keys(ledger, "numero_pedido").where(
+        ~is_unparsed(F.col("quantidade_paga"), amount)
+    )
+    return lines.groupBy("report_date", "numero_pedido", "tipo", amount.alias("amount")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 

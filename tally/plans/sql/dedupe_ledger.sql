@@ -5,5 +5,5 @@ FROM (
          THEN TRY_CAST(regexp_replace(quantidade_paga, '^\s+|\s+$', '', 'g') AS DECIMAL(18,2)) END AS amount
   FROM carrefour_ledger WHERE numero_pedido IS NOT NULL
 )
-WHERE tipo IS NOT NULL AND NOT (quantidade_paga IS NOT NULL AND amount IS NULL)
+WHERE NOT (quantidade_paga IS NOT NULL AND amount IS NULL)
 GROUP BY report_date, numero_pedido, tipo, amount
