@@ -191,17 +191,24 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _check_headers(files: DataFrame, required: set[str], what: str, batches: list[str]) -> None:
-    """Fail before processing when a batch's files together lack a required column."""
+def _check_headers(files: DataFrame, required: set[str], what: str, batches: list[str],
+                   *, fail: bool = True) -> dict[str, list[str]]:
+    """Batches whose files together lack a required column, with the missing columns; fails
+    before any processing unless ``fail`` is off."""
     headers = exports.records(files, header_only=True).where(F.col("kind") == "header")
     names = headers.select("report_date", F.explode("names").alias("n")).distinct()
     present: dict[str, set[str]] = {}
     for r in names.collect():  # header names per batch: bounded by the export layout
         present.setdefault(r.report_date, set()).add(r.n)
+    lacking = {}
     for batch in sorted(batches):
         missing = sorted(required - present.get(batch, set()))
-        if missing:
+        if missing and fail:
             raise ValueError(f"{what} exports of {batch} lack required columns: {missing}")
+        if missing:
+            log.warning("skipping %s exports of %s: missing columns %s", what, batch, missing)
+            lacking[batch] = missing
+    return lacking
 
 
 def _bad_erp():
@@ -212,7 +219,8 @@ def _bad_erp():
 
 def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates: list[str], *,
                 erp_policy: str = STRICT, settlement_policy: str = STRICT,
-                output_root: str | None = None, parallel_writes: int = 8) -> BatchRun:
+                output_root: str | None = None, parallel_writes: int = 8,
+                skip_batches_missing_columns: bool = False) -> BatchRun:
     """Reconcile several batch folders of one marketplace and write each one's results.
 
     All batches are scanned, prepared and reconciled together (the batch is part of every key);
@@ -230,10 +238,19 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     mp_files = exports.taken_files(spark, root, side="marketplace", marketplaces=[m])
     erp_files = erp_files.where(F.col("report_date").isin(*report_dates))
     mp_files = mp_files.where(F.col("report_date").isin(*report_dates))
-    _check_headers(erp_files, set(ERP_HEADERS), "ERP", report_dates)
-    _check_headers(
-        mp_files, set(SETTLEMENT_HEADERS[m]) - OPTIONAL_SETTLEMENT_HEADERS, f"{m} settlement", report_dates
-    )
+    fail = not skip_batches_missing_columns
+    lacking = _check_headers(erp_files, set(ERP_HEADERS), "ERP", report_dates, fail=fail)
+    lacking.update(_check_headers(
+        mp_files, set(SETTLEMENT_HEADERS[m]) - OPTIONAL_SETTLEMENT_HEADERS, f"{m} settlement",
+        report_dates, fail=fail,
+    ))
+    if lacking:
+        # Batches that cannot be bound by name are left out as a whole and reported.
+        report_dates = [d for d in report_dates if d not in lacking]
+        if not report_dates:
+            return _empty_run(spark)
+        erp_files = erp_files.where(F.col("report_date").isin(*report_dates))
+        mp_files = mp_files.where(F.col("report_date").isin(*report_dates))
 
     # Tokenising runs Python over every byte, so each side is tokenised once and staged as
     # parquet in the shared folder; every later step reads the staged records.
@@ -295,6 +312,18 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     return BatchRun(result, folders, totals, dups, skipped_records, skipped_files)
 
 
+def _empty_run(spark: SparkSession) -> BatchRun:
+    buckets_schema = ("report_date string, marketplace string, year int, month_name string, "
+                      "verdict string, output_name string, rows bigint")
+    empty = spark.createDataFrame([], buckets_schema)
+    return BatchRun(
+        empty, {}, spark.createDataFrame([], "report_date string, marketplace string"),
+        spark.createDataFrame([], "report_date string, cod_pedido_comprador_num string, rows bigint"),
+        spark.createDataFrame([], "report_date string, file_path string, record_no int, n_fields int, header_fields int"),
+        spark.createDataFrame([], "report_date string, file_path string"),
+    )
+
+
 def run_batch(spark: SparkSession, root: str, marketplace: str, report_date: str | None = None,
               **options) -> BatchRun:
     """Reconcile one batch folder; without a date the marketplace's latest batch is taken.
@@ -330,7 +359,11 @@ def batch_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
 
 def reconcile_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
                       output_root: str | None = None) -> DataFrame:
-    """Run the batch job on every batch folder with exports on both sides; written buckets."""
+    """Run the batch job on every batch folder with exports on both sides; written buckets.
+
+    A batch folder whose exports lack a required column is skipped (and logged) so that it does
+    not stop the others; :func:`run_batch` on that folder fails instead.
+    """
     from concurrent.futures import ThreadPoolExecutor
 
     per_marketplace: dict[str, list[str]] = {}
@@ -340,7 +373,7 @@ def reconcile_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
     def run(item):
         m, dates = item
         return run_batches(spark, root, m, dates, erp_policy=policy, settlement_policy=policy,
-                           output_root=output_root).buckets
+                           output_root=output_root, skip_batches_missing_columns=True).buckets
 
     # Marketplaces are independent; their jobs share the cluster concurrently.
     with ThreadPoolExecutor(max_workers=len(per_marketplace) or 1) as pool:

@@ -152,3 +152,18 @@ def test_command_line_runs_a_batch(spark, root, tmp_path):
 
     assert main([root, "b2w", "2020-03-16", "--tolerant", "--output-root", str(tmp_path)]) == 0
     assert (tmp_path / "reports/b2w/2020-03-16/resultado/_tally_results").exists()
+
+
+def test_all_folders_skip_a_batch_missing_columns(spark, tmp_path):
+    root = str(tmp_path / "exports")
+    erp = "Cod Pedido Comprador;Nota Fiscal;Dt Abertura;Total com IPI;Frete\r\nCOLOMBO-1;1;01/01/2020;10,00;0,00\r\n"
+    good = ("Número do pedido;Número da Entrega;Data do Pedido;Parcelas total;Tipo Lançamento;Valor\r\n"
+            "9;1;01/01/2020;1;Venda Marketplace;10.00\r\n")
+    lacking = "Número do pedido;Número da Entrega;Data do Pedido;Tipo Lançamento;Valor\r\n9;1;01/01/2020;Comissão;-1.00\r\n"
+    for batch, ledger in (("2020-01-01", lacking), ("2020-01-16", good)):
+        _write(root, f"reports/colombo/{batch}/fup/a.csv", erp.encode("latin-1"))
+        _write(root, f"reports/colombo/{batch}/marketplace/m.csv", ledger.encode("utf-8"))
+    rows = B.reconcile_batches(spark, root, output_root=str(tmp_path / "out")).collect()
+    assert {(r.report_date, r.verdict, r.rows) for r in rows} == {("2020-01-16", "IGUAL", 1)}
+    with pytest.raises(ValueError):
+        B.run_batch(spark, root, "colombo", "2020-01-01", output_root=str(tmp_path / "out2"))
