@@ -6,7 +6,8 @@ key values and invoice values, each ERP row is an edge (key, invoice) and each s
 hangs off its key, so the clusters are the connected components of that graph.
 
 Components are found by min-label propagation with DataFrame joins: every vertex starts with its
-own label and repeatedly takes the smallest label among its edges until nothing changes. Key
+own label and repeatedly takes the smallest label among its edges and then its label's label
+(a shortcut), until nothing changes. Key
 vertices are prefixed ``k:`` and invoice vertices ``n:``; as ``k`` sorts before ``n`` the final
 label of every component is its smallest key. Each round's labels are checkpointed to the shared
 folder, which keeps the plan small however many rounds the longest chain needs.
@@ -36,10 +37,16 @@ def _labels(edges: DataFrame) -> DataFrame:
         offers = edge_min.select("report_date", F.col("a").alias("v"), "m").union(
             edge_min.select("report_date", F.col("b").alias("v"), "m")
         ).groupBy("report_date", "v").agg(F.min("m").alias("m"))
-        new = labels.join(offers, ["report_date", "v"], "left").select(
+        hooked = labels.join(offers, ["report_date", "v"], "left").select(
             "report_date", "v", F.least("label", F.coalesce("m", "label")).alias("label"),
-            (F.col("m") < F.col("label")).alias("changed"),
-        ).checkpoint()
+            F.col("label").alias("old"),
+        )
+        # Shortcut: every vertex also takes its label's label, which halves distances each
+        # round, so the rounds grow with the logarithm of the longest chain, not its length.
+        parent = hooked.select("report_date", F.col("v").alias("label"), F.col("label").alias("grand"))
+        new = hooked.join(parent, ["report_date", "label"], "left").select(
+            "report_date", "v", F.least("label", F.coalesce("grand", "label")).alias("label"), "old",
+        ).withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
         if new.where(F.col("changed")).isEmpty():
             return new.drop("changed")
         labels = new.drop("changed")

@@ -116,3 +116,17 @@ def test_sampled_detection_finds_a_key_holding_a_third_of_the_rows(spark):
     plain = outer_join(lk, rk, [("ld", "rd"), ("lk", "rk")], "full_outer")
     assert salted.count() == plain.count() == n + 4  # right keys 0, 3, 6 and 9 have no partner
     assert salted.where(F.col("rk").isNotNull()).count() == plain.where(F.col("rk").isNotNull()).count()
+
+
+def test_fanout_clusters_join_a_long_chain(spark):
+    # Made-up chain: key i shares invoice i with key i+1, sixty links long, plus a lone order.
+    rows = [("d", f"k{i:03d}", f"n{i:03d}", D("1.00")) for i in range(60)]
+    rows += [("d", f"k{i + 1:03d}", f"n{i:03d}", D("1.00")) for i in range(60)]
+    rows.append(("d", "z", "nz", D("2.00")))
+    orders = spark.createDataFrame(rows, "report_date string, cod_pedido_comprador_num string, "
+                                         "nota_fiscal string, total_filial_fup decimal(18,2)")
+    pivot = spark.createDataFrame([("d", "k060", D("120.00"))], "report_date string, entrega string, "
+                                                               "venda_marketplace decimal(18,2)")
+    got = sorted((r.cluster_key, r.erp_rows, r.settlement_rows, r.total_igual)
+                 for r in fanout_clusters(orders, pivot).collect())
+    assert got == [("k000", 120, 1, True), ("z", 1, 0, False)]
