@@ -173,6 +173,7 @@ class BatchRun:
     duplicate_keys: DataFrame
     skipped_records: DataFrame  # long ERP records left out (tolerant mode)
     skipped_files: DataFrame  # ERP files without a header (tolerant mode)
+    skipped_batches: dict[str, list[str]] | None = None  # batch -> required columns it lacks
 
 
 def _lines(recs: DataFrame, headers: dict[str, str]) -> DataFrame:
@@ -248,7 +249,9 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
         # Batches that cannot be bound by name are left out as a whole and reported.
         report_dates = [d for d in report_dates if d not in lacking]
         if not report_dates:
-            return _empty_run(spark)
+            run = _empty_run(spark)
+            run.skipped_batches = lacking
+            return run
         erp_files = erp_files.where(F.col("report_date").isin(*report_dates))
         mp_files = mp_files.where(F.col("report_date").isin(*report_dates))
 
@@ -309,7 +312,7 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
         log.info("ERP totals %s %s: goods %s freight %s", r.report_date, r.marketplace, r.total_com_ipi, r.frete)
     for r in dups.groupBy("report_date").count().collect():
         log.info("duplicated ERP order keys in %s: %d", r.report_date, r["count"])
-    return BatchRun(result, folders, totals, dups, skipped_records, skipped_files)
+    return BatchRun(result, folders, totals, dups, skipped_records, skipped_files, lacking)
 
 
 def _empty_run(spark: SparkSession) -> BatchRun:

@@ -165,5 +165,8 @@ def test_all_folders_skip_a_batch_missing_columns(spark, tmp_path):
         _write(root, f"reports/colombo/{batch}/marketplace/m.csv", ledger.encode("utf-8"))
     rows = B.reconcile_batches(spark, root, output_root=str(tmp_path / "out")).collect()
     assert {(r.report_date, r.verdict, r.rows) for r in rows} == {("2020-01-16", "IGUAL", 1)}
+    run = B.run_batches(spark, root, "colombo", ["2020-01-01", "2020-01-16"],
+                        output_root=str(tmp_path / "out3"), skip_batches_missing_columns=True)
+    assert run.skipped_batches == {"2020-01-01": ["Parcelas total"]}
     with pytest.raises(ValueError):
         B.run_batch(spark, root, "colombo", "2020-01-01", output_root=str(tmp_path / "out2"))
