@@ -119,3 +119,12 @@ def test_strict_mode_fails_on_bad_text(spark, erp):
 
     with pytest.raises((PySparkException, Py4JJavaError)):
         erp_orders(erp, on_error="fail").collect()
+
+
+def test_strict_ledger_preparation_fails_on_bad_text(spark):
+    from tally.operators.ledgers import pivot_b2w
+
+    ledger = golden.frame(spark, "b2w_ledger")  # holds a delivery number that is not an integer
+    assert pivot_b2w(ledger).count() == 4
+    with pytest.raises(Exception, match="B2W ledger"):
+        pivot_b2w(ledger, on_error="fail").collect()
