@@ -21,31 +21,34 @@ from pyspark.sql import functions as F
 from tally.functions import money_sum
 
 
-def _labels(edges: DataFrame) -> DataFrame:
-    """Component label of every vertex of ``edges`` (report_date, a, b)."""
-    vertices = edges.select("report_date", F.col("a").alias("v")).union(
-        edges.select("report_date", F.col("b").alias("v"))
+def component_labels(edges: DataFrame, within: list[str]) -> DataFrame:
+    """Smallest vertex connected to each vertex of ``edges`` (a, b, and the columns ``within``).
+
+    Vertices are connected only where the columns ``within`` agree.
+    """
+    vertices = edges.select(*within, F.col("a").alias("v")).union(
+        edges.select(*within, F.col("b").alias("v"))
     ).distinct()
     labels = vertices.withColumn("label", F.col("v")).checkpoint()
     while True:
-        la = labels.select("report_date", F.col("v").alias("a"), F.col("label").alias("la"))
-        lb = labels.select("report_date", F.col("v").alias("b"), F.col("label").alias("lb"))
+        la = labels.select(*within, F.col("v").alias("a"), F.col("label").alias("la"))
+        lb = labels.select(*within, F.col("v").alias("b"), F.col("label").alias("lb"))
         edge_min = (
-            edges.join(la, ["report_date", "a"]).join(lb, ["report_date", "b"])
-            .select("report_date", "a", "b", F.least("la", "lb").alias("m"))
+            edges.join(la, [*within, "a"]).join(lb, [*within, "b"])
+            .select(*within, "a", "b", F.least("la", "lb").alias("m"))
         )
-        offers = edge_min.select("report_date", F.col("a").alias("v"), "m").union(
-            edge_min.select("report_date", F.col("b").alias("v"), "m")
-        ).groupBy("report_date", "v").agg(F.min("m").alias("m"))
-        hooked = labels.join(offers, ["report_date", "v"], "left").select(
-            "report_date", "v", F.least("label", F.coalesce("m", "label")).alias("label"),
+        offers = edge_min.select(*within, F.col("a").alias("v"), "m").union(
+            edge_min.select(*within, F.col("b").alias("v"), "m")
+        ).groupBy(*within, "v").agg(F.min("m").alias("m"))
+        hooked = labels.join(offers, [*within, "v"], "left").select(
+            *within, "v", F.least("label", F.coalesce("m", "label")).alias("label"),
             F.col("label").alias("old"),
         )
         # Shortcut: every vertex also takes its label's label, which halves distances each
         # round, so the rounds grow with the logarithm of the longest chain, not its length.
-        parent = hooked.select("report_date", F.col("v").alias("label"), F.col("label").alias("grand"))
-        new = hooked.join(parent, ["report_date", "label"], "left").select(
-            "report_date", "v", F.least("label", F.coalesce("grand", "label")).alias("label"), "old",
+        parent = hooked.select(*within, F.col("v").alias("label"), F.col("label").alias("grand"))
+        new = hooked.join(parent, [*within, "label"], "left").select(
+            *within, "v", F.least("label", F.coalesce("grand", "label")).alias("label"), "old",
         ).withColumn("changed", F.col("label") < F.col("old")).drop("old").checkpoint()
         if new.where(F.col("changed")).isEmpty():
             return new.drop("changed")
@@ -58,7 +61,7 @@ def fanout_clusters(orders: DataFrame, pivot: DataFrame) -> DataFrame:
     edges = orders.select(
         "report_date", key_v.alias("a"), F.concat(F.lit("n:"), F.col("nota_fiscal")).alias("b")
     ).distinct()
-    labels = _labels(edges).where(F.col("v").startswith("k:"))
+    labels = component_labels(edges, ["report_date"]).where(F.col("v").startswith("k:"))
 
     erp_nodes = orders.select(
         "report_date", key_v.alias("v"), F.col("total_filial_fup").alias("erp_amount"),
