@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 #: Odd, so that it has an inverse modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
+HASH_BASE = 0x9E3779B97F4A7C15
 
 #: Lower-cases A-Z and leaves every other byte alone.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -96,7 +96,7 @@ def word_slices(column: pa.Array, inside: np.ndarray = WORD_BYTES) -> Iterator[W
     offsets, data = text_buffer(column)
     parts = list(slices(offsets))
     longest = max((offsets[j] - offsets[i] for i, j in parts), default=0) + 1
-    up_down = powers(_BASE, longest), powers(pow(_BASE, -1, 1 << 64), longest)
+    up_down = powers(HASH_BASE, longest), powers(pow(HASH_BASE, -1, 1 << 64), longest)
     for i, j in parts:
         own = offsets[i : j + 1] - offsets[i]
         raw = FOLD[data[offsets[i] : offsets[j]]]
@@ -115,7 +115,7 @@ def runs_of(hashes: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np
     count = max(0, len(hashes) - n + 1)
     total = np.zeros(count, dtype=np.uint64)
     for k in range(n):
-        total = total * np.uint64(_BASE) + hashes[k : k + count]
+        total = total * np.uint64(HASH_BASE) + hashes[k : k + count]
     whole = np.flatnonzero(row[:count] == row[n - 1 : n - 1 + count])
     return whole, mix(total[whole])
 
