@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.texts import documents, id_and_text, word_slices
+from tally.llm.texts import ROW_KEY, documents, id_and_text, rows_with_ids, word_slices
 
 WINDOW = 13
 #: Bytes of item text that one pass over the documents looks for.
@@ -200,5 +200,11 @@ def contaminated_documents(
     )
 
 
+def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns."""
+    clean = contaminated_documents(docs, items, id_col, text_col).where("not contaminated")
+    return rows_with_ids(docs, clean.select("doc_id"), id_col).drop(ROW_KEY)
+
+
 def contaminated_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
