@@ -84,7 +84,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     are ignored, whatever their names, and an empty table gives an empty result.
     """
     contents = with_content(docs, id_col, text_col)
-    found = contents.drop("content").join(text_groups(contents), "text_sha256")
+    # Joined by a hash of the digest, both sides are shuffled anew, so that Spark can split the
+    # partition of a text that fills much of the corpus.
+    part = F.xxhash64("text_sha256").alias("part")
+    groups = text_groups(contents).select("*", part)
+    found = contents.select("doc_id", "n_chars", "text_sha256", part).join(groups, ["part", "text_sha256"])
     best = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "text_sha256").orderBy(F.desc("n_chars")))
     return found.select("doc_id", "keep_id", "group_size", (best & (repeat == 1)).alias("kept"), "text_sha256")
