@@ -118,9 +118,12 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     runs = run_hashes(docs)
     repeated = (
         runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("run", "first")
+        .where("first < last").select("run", "first", F.bitwise_not("run").alias("part"))
     )
-    later = runs.join(repeated, "run").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    # Joined by another form of the hash, both sides are shuffled anew, so that Spark can split the
+    # partition of a run that much of the corpus holds.
+    runs = runs.withColumn("part", F.bitwise_not("run")).drop("run")
+    later = runs.join(repeated, "part").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
     found = docs.join(later, "doc_id", "left").select("doc_id", without_repeats("text", "runs").alias("found"))
     return found.select("doc_id", "found.*")
 
