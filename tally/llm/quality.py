@@ -38,17 +38,22 @@ def features(column: pa.Array):
     """For each slice: its first text, the number of texts, and their distinct features.
 
     Features are words, word beginnings, beginnings that occur ``OFTEN`` times, and runs of
-    punctuation, hashed together.
+    punctuation, hashed together. Features 1 to 10 say how many tenths of the words repeat the word
+    before them.
     """
     shift = np.uint64(64 - FEATURE_BITS)
     for words, marks in zip(word_slices(column), word_slices(column, MARKS), strict=True):
         stems = (words.row << FEATURE_BITS) | ((words.hashes(STEM) * np.uint64(3)) >> shift).astype(np.int64)
         stems, count = np.unique(stems, return_counts=True)
+        hashes = words.hashes()
+        again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (words.row[1:] == words.row[:-1]))
+        tenths = 10 * np.bincount(words.row[again], minlength=words.texts) // np.maximum(np.diff(words.bounds), 1)
+        stuck = np.flatnonzero(tenths)
         row = np.concatenate([words.row, marks.row])
-        value = np.concatenate([words.hashes(), marks.hashes()]) >> shift
+        value = np.concatenate([hashes, marks.hashes()]) >> shift
         pair = (row << FEATURE_BITS) | value.astype(np.int64)
         # Flipping the lowest bits turns a beginning's feature into the one for its frequent use.
-        pair = np.unique(np.concatenate([pair, stems, stems[count >= OFTEN] ^ 0x5555]))
+        pair = np.unique(np.concatenate([pair, stems, stems[count >= OFTEN] ^ 0x5555, (stuck << FEATURE_BITS) | tenths[stuck]]))
         yield words.first, words.texts, pair >> FEATURE_BITS, pair & ((1 << FEATURE_BITS) - 1)
 
 

@@ -69,7 +69,6 @@ def run_hashes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(runs, "doc_id long, run long")
 
 
-@F.arrow_udf("struct<text: string, n_sentences: long, n_removed: long>")
 def without_repeats(text: pa.Array, repeats: pa.Array) -> pa.Array:
     """Each text without the sentences that runs in ``repeats``, or its own earlier runs, cover."""
     offsets, original = text_buffer(text)
@@ -124,7 +123,8 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # partition of a run that much of the corpus holds.
     runs = runs.withColumn("part", F.bitwise_not("run")).drop("run")
     later = runs.join(repeated, "part").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-    found = docs.join(later, "doc_id", "left").select("doc_id", without_repeats("text", "runs").alias("found"))
+    clean = F.arrow_udf(without_repeats, "struct<text: string, n_sentences: long, n_removed: long>")
+    found = docs.join(later, "doc_id", "left").select("doc_id", clean("text", "runs").alias("found"))
     return found.select("doc_id", "found.*")
 
 
