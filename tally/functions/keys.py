@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tally.functions.text import strip_space
 
 # Digits, optionally followed by '.' and zeros: an integer that a spreadsheet wrote as a float.
-_INTEGER_TEXT = r"^[0-9]+(\.0+)?$"
+_INTEGER_TEXT = r"^[0-9]+(\.0+)?\z"
 
 
 def code_prefix(code: Column) -> Column:

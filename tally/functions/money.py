@@ -12,8 +12,8 @@ from tally.functions.text import strip_space
 from tally.types import MONEY, RATIO
 
 # An optional minus, digits, and optionally a dot followed by digits.
-_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-_PLAIN_INTEGER = r"^-?[0-9]+$"
+_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+_PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def _plain_to_money(text: Column) -> Column:

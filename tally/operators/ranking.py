@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.workspace import run_dir
+
 _PART = "_tally_part"
 _LOCAL = "_tally_local_rank"
 
@@ -21,7 +23,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name`` = 1-based rank of each row in ``order``; ties share the lower rank."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    # Range borders come from a sample, so a second run of the shuffle could draw others. Ranks and
+    # counts therefore read one written copy.
+    path = run_dir(spark, "global-rank")
+    df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local = ranged.withColumn(_LOCAL, F.rank().over(Window.partitionBy(_PART).orderBy(*order)))
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

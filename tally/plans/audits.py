@@ -286,14 +286,15 @@ def commission_rate_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 def triage_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked B2W review list, exported as tab-separated text and read back from the export."""
+    from tally.sinks.report_csv import read_text_csv
     from tally.workspace import run_dir
 
     ranked = triage_rows(spark, data_dir)
     path = run_dir(spark, "triage_order")
-    options = {"sep": "\t", "header": "true", "quote": '"', "escape": '"', "emptyValue": '""',
+    options = {"sep": "\t", "header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     ranked.orderBy("position").write.options(**options).csv(path)
-    return spark.read.options(**options).schema(ranked.schema).csv(path)
+    return read_text_csv(spark, path, ranked.schema, options)
 
 
 def reconcile_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.erp import channel_totals, duplicate_order_keys, erp_orders
+from tally.operators.rejects import parse_rejects
+from tally.operators.validity import FAIL, REJECT
 from tally.plans.profiles import profile
 from tally.sinks import buckets
 from tally.sources import exports
@@ -173,7 +175,8 @@ class BatchRun:
     duplicate_keys: DataFrame
     skipped_records: DataFrame  # long ERP records left out (tolerant mode)
     skipped_files: DataFrame  # ERP files without a header (tolerant mode)
-    skipped_batches: dict[str, list[str]] | None = None  # batch -> required columns it lacks
+    rejected_lines: DataFrame  # fields whose money, date or id text does not parse (tolerant mode)
+    skipped_batches: dict[str, list[str]] | None = None  # failed batch -> what is wrong with it
 
 
 def _lines(recs: DataFrame, headers: dict[str, str]) -> DataFrame:
@@ -193,9 +196,10 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def _check_headers(files: DataFrame, required: set[str], what: str, batches: list[str],
-                   *, fail: bool = True) -> dict[str, list[str]]:
+                   *, fail: bool = True, may_be_empty: bool = False) -> dict[str, list[str]]:
     """Batches whose files together lack a required column, with the missing columns; fails
-    before any processing unless ``fail`` is off."""
+    before any processing unless ``fail`` is off. With ``may_be_empty`` a batch without any
+    readable file passes."""
     headers = exports.records(files, header_only=True).where(F.col("kind") == "header")
     names = headers.select("report_date", F.explode("names").alias("n")).distinct()
     present: dict[str, set[str]] = {}
@@ -203,7 +207,7 @@ def _check_headers(files: DataFrame, required: set[str], what: str, batches: lis
         present.setdefault(r.report_date, set()).add(r.n)
     lacking = {}
     for batch in sorted(batches):
-        missing = sorted(required - present.get(batch, set()))
+        missing = [] if may_be_empty and batch not in present else sorted(required - present.get(batch, set()))
         if missing and fail:
             raise ValueError(f"{what} exports of {batch} lack required columns: {missing}")
         if missing:
@@ -219,9 +223,9 @@ def _bad_erp():
 
 
 def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates: list[str], *,
-                erp_policy: str = STRICT, settlement_policy: str = STRICT,
+                erp_policy: str = STRICT,
                 output_root: str | None = None, parallel_writes: int = 8,
-                skip_batches_missing_columns: bool = False) -> BatchRun:
+                skip_failing_batches: bool = False) -> BatchRun:
     """Reconcile several batch folders of one marketplace and write each one's results.
 
     All batches are scanned, prepared and reconciled together (the batch is part of every key);
@@ -239,8 +243,10 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     mp_files = exports.taken_files(spark, root, side="marketplace", marketplaces=[m])
     erp_files = erp_files.where(F.col("report_date").isin(*report_dates))
     mp_files = mp_files.where(F.col("report_date").isin(*report_dates))
-    fail = not skip_batches_missing_columns
-    lacking = _check_headers(erp_files, set(ERP_HEADERS), "ERP", report_dates, fail=fail)
+    fail = not skip_failing_batches
+    lacking = _check_headers(
+        erp_files, set(ERP_HEADERS), "ERP", report_dates, fail=fail, may_be_empty=erp_policy == TOLERANT
+    )
     lacking.update(_check_headers(
         mp_files, set(SETTLEMENT_HEADERS[m]) - OPTIONAL_SETTLEMENT_HEADERS, f"{m} settlement",
         report_dates, fail=fail,
@@ -270,17 +276,27 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
         erp_recs = exports.fail_if(
             erp_recs, _bad_erp(), F.concat(F.lit("bad ERP export "), F.col("file_path"))
         )
-    if settlement_policy == STRICT:
-        bad = ((F.col("kind") == "record") & (F.col("n_fields") > F.col("header_fields"))) | F.col(
-            "invalid_utf8"
-        )
+    bad = _bad_erp() | F.coalesce(F.col("invalid_utf8"), F.lit(False))
+    if skip_failing_batches:
+        # A bad settlement export fails its batch, but not the others.
+        for r in mp_recs.where(bad).groupBy("report_date").agg(F.collect_set("file_path").alias("files")).collect():
+            log.warning("skipping batch %s: bad settlement exports %s", r.report_date, r.files)
+            lacking[r.report_date] = [f"bad settlement export {f}" for f in sorted(r.files)]
+        report_dates = [d for d in report_dates if d not in lacking]
+        if not report_dates:
+            run = _empty_run(spark)
+            run.skipped_batches = lacking
+            return run
+        mp_recs, erp_recs = (x.where(F.col("report_date").isin(*report_dates)) for x in (mp_recs, erp_recs))
+    else:
         mp_recs = exports.fail_if(mp_recs, bad, F.concat(F.lit("bad settlement export "), F.col("file_path")))
 
     erp_lines = _lines(erp_recs, ERP_HEADERS)
     ledger_lines = _lines(mp_recs, SETTLEMENT_HEADERS[m])
     # The order table feeds the reconciliation and the statistics: computed once, lineage cut.
-    orders = erp_orders(erp_lines).checkpoint()
-    rows = p.reconcile(orders, p.prepare(ledger_lines), hot=hot_keys(p, erp_lines, ledger_lines))
+    on_error = FAIL if erp_policy == STRICT else REJECT
+    orders = erp_orders(erp_lines, on_error=on_error).checkpoint()
+    rows = p.reconcile(orders, p.prepare(ledger_lines, on_error=on_error), hot=hot_keys(p, erp_lines, ledger_lines))
 
     staged_path = f"{work}/reconciled"
     rows.write.partitionBy("report_date").parquet(staged_path)
@@ -289,15 +305,15 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     out = (output_root or root).rstrip("/")
     folders = {d: f"{out}/reports/{m}/{d}/resultado" for d in report_dates}
 
-    def write(batch: str) -> None:
-        buckets.replace_batch_results(staged.where(F.col("report_date") == batch), folders[batch])
+    def write(batch: str) -> str:
+        return buckets.replace_batch_results(staged.where(F.col("report_date") == batch), folders[batch])
 
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        list(pool.map(write, report_dates))
+        written = dict(zip(report_dates, pool.map(write, report_dates), strict=True))
 
     schema = buckets.schema_with(rows.drop("report_date"), buckets.BUCKET_TYPES[1:])
     counted = [
-        buckets.bucket_counts(spark, folders[d], schema, ["year", "month_name", "verdict"])
+        buckets.bucket_counts(spark, written[d], schema, ["year", "month_name", "verdict"])
         .select(F.lit(d).alias("report_date"), "*")
         for d in report_dates
     ]
@@ -306,13 +322,14 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
         "report_date", F.lit(m).alias("marketplace"), "year", "month_name", "verdict",
         name.alias("output_name"), "rows",
     )
+    rejected = parse_rejects(erp_lines, "erp").unionByName(parse_rejects(ledger_lines, m))
     totals = channel_totals(orders)
     dups = duplicate_order_keys(orders)
     for r in totals.orderBy("report_date", "marketplace").collect():  # one row per batch and channel
         log.info("ERP totals %s %s: goods %s freight %s", r.report_date, r.marketplace, r.total_com_ipi, r.frete)
     for r in dups.groupBy("report_date").count().collect():
         log.info("duplicated ERP order keys in %s: %d", r.report_date, r["count"])
-    return BatchRun(result, folders, totals, dups, skipped_records, skipped_files, lacking)
+    return BatchRun(result, folders, totals, dups, skipped_records, skipped_files, rejected, lacking)
 
 
 def _empty_run(spark: SparkSession) -> BatchRun:
@@ -324,6 +341,7 @@ def _empty_run(spark: SparkSession) -> BatchRun:
         spark.createDataFrame([], "report_date string, cod_pedido_comprador_num string, rows bigint"),
         spark.createDataFrame([], "report_date string, file_path string, record_no int, n_fields int, header_fields int"),
         spark.createDataFrame([], "report_date string, file_path string"),
+        spark.createDataFrame([], "report_date string, source_file string, line_no int"),
     )
 
 
@@ -348,24 +366,24 @@ def run_batch(spark: SparkSession, root: str, marketplace: str, report_date: str
 
 
 def batch_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(marketplace, report_date) of every batch folder with a non-empty CSV on both sides.
+    """(marketplace, report_date) of every batch folder with a CSV on both sides, even an empty one.
 
     Folder names come from file-system metadata (a glob), not from reading any file.
     """
     sides: dict[tuple[str, str], set[str]] = {}
-    for path, length in exports._glob(spark, f"{root.rstrip('/')}/reports/*/*/*/*.csv"):
+    for path, _ in exports._glob(spark, f"{root.rstrip('/')}/reports/*/*/*/*.csv"):
         m, d, side = path.rsplit("/", 4)[-4:-1]
-        if length > 0 and side in ("fup", "marketplace"):
+        if side in ("fup", "marketplace"):
             sides.setdefault((m, d), set()).add(side)
     return sorted(k for k, v in sides.items() if len(v) == 2)
 
 
-def reconcile_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
-                      output_root: str | None = None) -> DataFrame:
-    """Run the batch job on every batch folder with exports on both sides; written buckets.
+def run_all_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
+                    output_root: str | None = None) -> dict[str, BatchRun]:
+    """Run the batch job on every batch folder with exports on both sides, per marketplace.
 
-    A batch folder whose exports lack a required column is skipped (and logged) so that it does
-    not stop the others; :func:`run_batch` on that folder fails instead.
+    A batch that fails, through missing columns or a bad settlement export, is left out, logged and
+    listed with its reason in ``skipped_batches``; :func:`run_batch` on that folder fails instead.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -375,10 +393,16 @@ def reconcile_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
 
     def run(item):
         m, dates = item
-        return run_batches(spark, root, m, dates, erp_policy=policy, settlement_policy=policy,
-                           output_root=output_root, skip_batches_missing_columns=True).buckets
+        return m, run_batches(spark, root, m, dates, erp_policy=policy, output_root=output_root,
+                              skip_failing_batches=True)
 
     # Marketplaces are independent; their jobs share the cluster concurrently.
     with ThreadPoolExecutor(max_workers=len(per_marketplace) or 1) as pool:
-        runs = list(pool.map(run, sorted(per_marketplace.items())))
-    return reduce(DataFrame.unionByName, runs)
+        return dict(pool.map(run, sorted(per_marketplace.items())))
+
+
+def reconcile_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
+                      output_root: str | None = None) -> DataFrame:
+    """The buckets that :func:`run_all_batches` writes."""
+    runs = run_all_batches(spark, root, policy=policy, output_root=output_root).values()
+    return reduce(DataFrame.unionByName, [run.buckets for run in runs], _empty_run(spark).buckets)

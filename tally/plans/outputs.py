@@ -19,9 +19,9 @@ from tally.workspace import run_dir
 
 def _staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Materialise ``rows`` once as parquet in the shared folder (cuts lineage; survives the
-    loss of executors, unlike a cache)."""
+    loss of executors, unlike a cache), in one folder per batch."""
     path = run_dir(spark, name)
-    rows.write.parquet(path)
+    rows.write.partitionBy("report_date").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -72,7 +72,7 @@ def replace_batch_output(spark: SparkSession, data_dir: str) -> DataFrame:
             ))
     schema = buckets.schema_with(second.drop("report_date"), buckets.BUCKET_TYPES[1:])
     found = [
-        spark.read.schema(schema).parquet(f"{root}/{batch}/resultado")
+        spark.read.schema(schema).parquet(buckets.current_results(spark, f"{root}/{batch}/resultado"))
         .groupBy("year", "month_name", "verdict").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(batch).alias("report_date"), "year", "month_name", "verdict", "rows")
         for batch in batches

@@ -7,6 +7,9 @@ opening date (settlement-only rows) go to year 0, month ``ERRO``.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +18,6 @@ from tally.functions import month_name, year_or_zero
 
 EQUAL = "IGUAL"
 DIFFERENT = "DIFERENTE"
-MARKER = "_tally_results"  # written into every result folder this module owns
 
 
 def with_buckets(rows: DataFrame, *, verdict: bool = True) -> DataFrame:
@@ -68,35 +70,24 @@ def write_by_verdict(rows: DataFrame, path: str) -> list[str]:
     return keys
 
 
-def _owned(spark: SparkSession, folder: str) -> bool | None:
-    """True if ``folder`` carries our marker, False if it holds something else, None if absent."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKER}")))
-
-
-def _mark(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKER}")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hadoop_path, True).close()
-
-
-def replace_batch_results(rows: DataFrame, result_folder: str) -> None:
-    """Write one batch's buckets so that its result folder holds only this run.
+def replace_batch_results(rows: DataFrame, result_folder: str) -> str:
+    """Write one batch's buckets as the newest run of its result folder; returns the run's folder.
 
-    A static overwrite of the batch's own result folder: buckets of an earlier run that this run
-    does not produce disappear (a dynamic overwrite would keep them), and no other batch's
-    folder is touched. Only folders that an earlier run of this writer created are replaced.
+    Every run gets a folder of its own, named by its time, and counts once it is complete. Readers
+    take the newest complete one (:func:`current_results`), so they never see buckets of an earlier
+    or a failed run, and nothing that was there before is removed.
     """
-    spark = rows.sparkSession
-    owned = _owned(spark, result_folder)
-    if owned is False:
-        raise RuntimeError(f"{result_folder} exists and was not written by this job; not replacing it")
-    with_buckets(rows).drop("report_date").write.mode("overwrite").partitionBy(
-        "year", "month_name", "verdict"
-    ).parquet(result_folder)
-    _mark(spark, result_folder)
+    moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    run = f"{result_folder}/run-{moment}-{uuid.uuid4().hex[:8]}"
+    with_buckets(rows).drop("report_date").write.partitionBy("year", "month_name", "verdict").parquet(run)
+    return run
+
+
+def current_results(spark: SparkSession, result_folder: str) -> str:
+    """Folder of the newest complete run of a batch."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{result_folder}/run-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    runs = sorted(str(f.getPath().getParent().toString()) for f in found)
+    if not runs:
+        raise ValueError(f"{result_folder} holds no complete run")
+    return runs[-1]

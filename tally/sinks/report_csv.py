@@ -13,6 +13,10 @@ CSV_OPTIONS = {
 }
 
 
+#: Stands for empty text while an export is read.
+EMPTY = "\x01"
+
+
 def br_money_text(amount) -> F.Column:
     """1234.5 -> '1.234,50' (dot thousands, comma decimals, always two decimals)."""
     return F.translate(F.format_number(amount, 2), ",.", ".,")
@@ -36,6 +40,13 @@ def as_report_text(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
+def read_text_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str]) -> DataFrame:
+    """Read an export back so that empty text, written as ``""``, differs from null."""
+    read = spark.read.options(**options).options(multiLine="true", emptyValue=EMPTY).schema(schema).csv(path)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return read.withColumns({c: F.when(F.col(c) != EMPTY, F.col(c)).when(F.col(c) == EMPTY, F.lit("")) for c in text})
+
+
 def write_report(rows: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     as_report_text(rows).write.options(**CSV_OPTIONS).option(
         "maxRecordsPerFile", max_records_per_file
@@ -44,4 +55,4 @@ def write_report(rows: DataFrame, path: str, max_records_per_file: int = 1_000_0
 
 def read_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return read_text_csv(spark, path, schema, CSV_OPTIONS)

@@ -151,7 +151,7 @@ def test_command_line_runs_a_batch(spark, root, tmp_path):
     from tally.__main__ import main
 
     assert main([root, "b2w", "2020-03-16", "--tolerant", "--output-root", str(tmp_path)]) == 0
-    assert (tmp_path / "reports/b2w/2020-03-16/resultado/_tally_results").exists()
+    assert list((tmp_path / "reports/b2w/2020-03-16/resultado").glob("run-*/_SUCCESS"))
 
 
 def test_all_folders_skip_a_batch_missing_columns(spark, tmp_path):
@@ -166,7 +166,43 @@ def test_all_folders_skip_a_batch_missing_columns(spark, tmp_path):
     rows = B.reconcile_batches(spark, root, output_root=str(tmp_path / "out")).collect()
     assert {(r.report_date, r.verdict, r.rows) for r in rows} == {("2020-01-16", "IGUAL", 1)}
     run = B.run_batches(spark, root, "colombo", ["2020-01-01", "2020-01-16"],
-                        output_root=str(tmp_path / "out3"), skip_batches_missing_columns=True)
+                        output_root=str(tmp_path / "out3"), skip_failing_batches=True)
     assert run.skipped_batches == {"2020-01-01": ["Parcelas total"]}
     with pytest.raises(ValueError):
         B.run_batch(spark, root, "colombo", "2020-01-01", output_root=str(tmp_path / "out2"))
+
+
+ERP_HEADER = "Cod Pedido Comprador;Nota Fiscal;Dt Abertura;Total com IPI;Frete\r\n"
+COLOMBO_HEADER = "Número do pedido;Número da Entrega;Data do Pedido;Parcelas total;Tipo Lançamento;Valor\r\n"
+
+
+def test_a_bad_settlement_export_fails_only_its_batch(spark, tmp_path):
+    erp = (ERP_HEADER + "COLOMBO-1;1;01/01/2020;10,00;0,00\r\n").encode("latin-1")
+    sale = COLOMBO_HEADER + "9;1;01/01/2020;1;Venda Marketplace;10.00\r\n"
+    for batch, encoding in (("2020-01-01", "latin-1"), ("2020-01-16", "utf-8")):
+        _write(str(tmp_path), f"reports/colombo/{batch}/fup/a.csv", erp)
+        _write(str(tmp_path), f"reports/colombo/{batch}/marketplace/m.csv", sale.encode("utf-8"))
+    _write(str(tmp_path), "reports/colombo/2020-01-01/marketplace/n.csv", (sale + "8;2;01/01/2020;1;Comissão;1.00\r\n").encode("latin-1"))
+    run = B.run_all_batches(spark, str(tmp_path), output_root=str(tmp_path / "out"))["colombo"]
+    assert [r.report_date for r in run.buckets.collect()] == ["2020-01-16"]
+    assert list(run.skipped_batches) == ["2020-01-01"]
+
+
+def test_empty_erp_exports_leave_the_settlements(spark, tmp_path):
+    _write(str(tmp_path), "reports/colombo/2020-01-01/fup/a.csv", b"")
+    sale = COLOMBO_HEADER + "9;1;01/01/2020;1;Venda Marketplace;10.00\r\n"
+    _write(str(tmp_path), "reports/colombo/2020-01-01/marketplace/m.csv", sale.encode("utf-8"))
+    run = B.run_all_batches(spark, str(tmp_path), output_root=str(tmp_path / "out"))["colombo"]
+    assert [(r.year, r.verdict, r.rows) for r in run.buckets.collect()] == [(0, "DIFERENTE", 1)]
+    assert run.skipped_files.count() == 1
+
+
+def test_unparseable_money_fails_a_strict_run_and_is_listed_by_a_tolerant_one(spark, tmp_path):
+    erp = ERP_HEADER + "COLOMBO-1;1;01/01/2020;R$ 100,00;0,00\r\nCOLOMBO-2;2;01/01/2020;5,00;0,00\r\n"
+    sale = COLOMBO_HEADER + "9;1;01/01/2020;1;Venda Marketplace;10.00\r\n"
+    _write(str(tmp_path), "reports/colombo/2020-01-01/fup/a.csv", erp.encode("latin-1"))
+    _write(str(tmp_path), "reports/colombo/2020-01-01/marketplace/m.csv", sale.encode("utf-8"))
+    with pytest.raises(Exception):
+        B.run_batch(spark, str(tmp_path), "colombo", output_root=str(tmp_path / "out"))
+    run = B.run_batch(spark, str(tmp_path), "colombo", erp_policy=B.TOLERANT, output_root=str(tmp_path / "out"))
+    assert run.rejected_lines.count() == 1

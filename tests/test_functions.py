@@ -82,3 +82,14 @@ def test_br_money_round_trip(spark, values):
     rows = out.collect()
     assert [r.a for r in rows] == [D(v).scaleb(-2) for v in values]
     assert [r.t for r in rows] == texts
+
+
+def test_a_trailing_line_break_is_no_number(spark):
+    from pyspark.sql import functions as F
+
+    from tally.functions import integer_id, parse_br_money
+
+    got = spark.createDataFrame([("12,00\n", "123\n")], "money string, id string").select(
+        parse_br_money(F.col("money")), integer_id(F.col("id"))
+    ).first()
+    assert tuple(got) == (None, None)

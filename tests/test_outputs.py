@@ -64,3 +64,40 @@ def test_triage_export_round_trip(spark, tables):
     assert Counter(map(tuple, exported.collect())) == Counter(map(tuple, ranked.collect()))
     first = exported.orderBy("position").first()
     assert first.total_igual is False and first.faltando_em_erp is False
+
+
+def test_exports_keep_empty_text_null_and_line_breaks(spark, tmp_path):
+    from tally.sinks.report_csv import read_report, write_report
+
+    rows = [("", "a"), (None, "b"), ("two\nlines; and \"quotes\"", "c")]
+    write_report(spark.createDataFrame(rows, "text string, name string"), str(tmp_path / "report"))
+    got = read_report(spark, str(tmp_path / "report"), ["text", "name"]).orderBy("name").collect()
+    assert [tuple(r) for r in got] == rows
+
+
+def test_a_failed_run_leaves_the_last_results_current(spark, tmp_path):
+    from datetime import date
+
+    from tally.sinks.buckets import current_results, replace_batch_results
+
+    rows = spark.createDataFrame([("2020-01-01", date(2020, 1, 2), True)], "report_date string, dt_abertura date, total_igual boolean")
+    first = replace_batch_results(rows, str(tmp_path / "resultado"))
+    broken = rows.selectExpr("report_date", "dt_abertura", "cast(raise_error('stop') as boolean) as total_igual")
+    with pytest.raises(Exception):
+        replace_batch_results(broken, str(tmp_path / "resultado"))
+    assert current_results(spark, str(tmp_path / "resultado")).endswith(first.rsplit("/", 1)[1])
+    second = replace_batch_results(rows, str(tmp_path / "resultado"))
+    assert current_results(spark, str(tmp_path / "resultado")).endswith(second.rsplit("/", 1)[1])
+
+
+def test_ranks_hold_without_a_shared_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tally.operators.ranking import global_rank
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = global_rank(spark.range(400_000).select(F.xxhash64("id").alias("x")), [F.col("x")], partitions=8)
+        assert ranked.agg(F.countDistinct("position"), F.max("position")).first() == (400_000, 400_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
