@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.tagger import WINDOW, Tagger
-from tally.llm.texts import documents, id_and_text
+from tally.llm.texts import bounded_sample, documents, id_and_text
 
 KINDS = ("email", "ip", "card", "phone")
 #: Most texts, and most of their windows, that the tagger learns from, and how often it sees them.
@@ -214,8 +214,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     docs = id_and_text(docs, id_col, text_col)
     marked = docs.where(F.col("text").rlike("@|[0-9]{2}") & (F.length("text") < 20_000))
-    sample = marked.orderBy(F.xxhash64("text"), "doc_id").limit(SAMPLE).select("text").toArrow()
-    model = trained(sample.column("text").to_pylist())
+    sample = bounded_sample(marked, SAMPLE).select("text").toArrow()
+    model = trained(sorted(sample.column("text").to_pylist()))
 
     @F.arrow_udf("struct<n_email: long, n_ip: long, n_card: long, n_phone: long, base_sha256: string, spans: string>")
     def find(column: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.texts import WORD_BYTES, documents, id_and_text, word_slices
+from tally.llm.texts import WORD_BYTES, bounded_sample, documents, id_and_text, word_slices
 
 #: Most rated texts the model is fitted on.
 SAMPLE = 8000
@@ -127,7 +127,7 @@ def rated_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tupl
     """Texts and grades of at most ``most`` rated documents, chosen by a hash of their ids."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2)
     rated = labels.where("quality is not null and toxic is not null").select("doc_id", grade.alias("grade"))
-    chosen = rated.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = bounded_sample(rated.dropDuplicates(["doc_id"]), most)
     rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "grade").toArrow()
     return rows.column("text").combine_chunks(), rows.column("grade").to_numpy().astype(np.int64)
 

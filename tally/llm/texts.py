@@ -125,6 +125,17 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
 
 
+def bounded_sample(rows: DataFrame, most: int, id_col: str = "doc_id") -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of their ids.
+
+    Rows are thinned to a few times ``most`` before the last ones are chosen, so that what tasks
+    hand over does not grow with their number.
+    """
+    one_in = max(1, rows.count() // (4 * most))
+    thin = rows.where(F.pmod(F.xxhash64(id_col), F.lit(one_in)) == 0)
+    return thin.orderBy(F.xxhash64(id_col, F.lit(1)), id_col).limit(most)
+
+
 #: Column that ``rows_with_ids`` adds: the id, with a stand-in for null.
 ROW_KEY = "_row_key"
 
