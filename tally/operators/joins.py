@@ -1,190 +1,55 @@
 """Outer equi-joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits skewed partitions of inner joins, but not of full outer joins, and of
-left or right outer joins only on the preserved side. The reconciliations join on order keys
-where sentinel values ('' for a blank buyer code, ``LOJA FISICA`` for store sales, '-1' for a
-blank delivery) can hold a big share of one side. :func:`outer_join` therefore
-
-1. takes the hot keys found by :func:`find_hot_keys`: keys with at least ``hot_rows`` rows on
-   either side, counted by a partial aggregation over key columns only; at most
-   ``max_hot_keys`` of the hottest keys come back to the driver, a bound that does not grow
-   with the data;
-2. joins all other keys with an ordinary shuffle join;
-3. joins the hot keys with salting: the side where the key is hot is spread over ``buckets``
-   salt values by a hash of the row (deterministic, so a recomputed task after an executor loss
-   gives the same salts), the other side's rows for that key are copied to every salt value;
-4. adds the hot-key rows that have no partner at all, for the preserved sides.
-
-Each matching pair comes out exactly once, and the result equals the plain join.
+Adaptive execution splits a skewed partition of inner and left anti joins between several tasks, but
+not one of a full outer join. The reconciliations join on order keys where sentinel values ('' for a
+blank buyer code, ``LOJA FISICA`` for store sales, '-1' for a blank delivery) can hold a big share of
+one side. :func:`outer_join` therefore builds an outer join from parts that Spark can split: the inner
+join, and for each side to be kept whole the rows whose key the other side lacks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-HOT_ROWS_CONF = "tally.join.hotKeyRows"
-DEFAULT_HOT_ROWS = 500_000
-MAX_HOT_KEYS = 1_000
-DEFAULT_BUCKETS = 64
-SAMPLE_HITS = 20_000
-SAMPLE_SEED = 17
-
-_SALT = "_tally_salt"
-_LEFT_HOT = "_tally_left_hot"
-
-
-def hot_key_rows(spark: SparkSession) -> int | None:
-    """Rows per key from which a key counts as hot (session setting; 0 or less disables)."""
-    value = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    return value if value > 0 else None
-
-
-def _plain(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], how: str) -> DataFrame:
-    cond = None
-    for lk, rk in on:
-        c = left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
+from functools import reduce
+from operator import and_
 
-def sample_fraction(hot_rows: int, expected_hits: int = SAMPLE_HITS) -> float:
-    """Sampling rate at which a key with ``hot_rows`` rows shows ``expected_hits`` times."""
-    return min(1.0, expected_hits / hot_rows)
-
-
-def find_hot_keys(
-    left_keys: DataFrame,
-    right_keys: DataFrame,
-    hot_rows: int,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    *,
-    fraction: float | None = None,
-) -> dict[tuple, bool]:
-    """Keys holding at least ``hot_rows`` rows on either side, in one aggregation job.
-
-    ``left_keys`` and ``right_keys`` hold only the key columns, in join order. They may be
-    cheap projections of the raw inputs rather than the prepared sides: any side holding fewer
-    rows per key than its input, a key that is hot in the prepared side is hot in the input too.
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-    Keys are counted on a seeded Bernoulli sample (``fraction``, by default sized so that a key
-    of exactly ``hot_rows`` rows is expected 20,000 times) and a key counts as hot from half its
-    expected hits. Detection only steers how a key is joined, never what the join returns, so a
-    missed or extra hot key changes speed, not results. At most ``max_hot_keys`` of the hottest
-    keys per side reach the driver, so what is collected does not grow with the data.
-    """
-    fraction = sample_fraction(hot_rows) if fraction is None else fraction
-    names = [f"_tally_k{i}" for i in range(len(left_keys.columns))]
-    left_tagged = left_keys.toDF(*names).withColumn("_left", F.lit(True))
-    right_tagged = right_keys.toDF(*names).withColumn("_left", F.lit(False))
-    if fraction < 1.0:
-        left_tagged = left_tagged.sample(fraction=fraction, seed=SAMPLE_SEED)
-        right_tagged = right_tagged.sample(fraction=fraction, seed=SAMPLE_SEED)
-    not_null = F.lit(True)
-    for n in names:
-        not_null = not_null & F.col(n).isNotNull()
-    cut = max(1, int(hot_rows * fraction / 2)) if fraction < 1.0 else hot_rows
-    counts = (
-        left_tagged.unionByName(right_tagged).where(not_null)
-        .groupBy("_left", *names).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= cut)
-    )
-    rows = counts.orderBy(F.col("_n").desc()).limit(2 * max_hot_keys).collect()
-    hot: dict[tuple, bool] = {}
-    for row in sorted(rows, key=lambda r: not r["_left"]):
-        hot.setdefault(tuple(row[n] for n in names), row["_left"])
-    return hot
+_COPY = "_key_copy"
+_COPIES = 16
 
 
-def outer_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[tuple[str, str]],
-    how: str,
-    *,
-    hot: dict[tuple, bool] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """``left`` joined with ``right`` on pairs of equal columns, hot keys salted.
+def _present_keys(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """The keys of ``df``, each at most 16 times.
 
-    ``how`` is ``full_outer``, ``left_outer``, ``right_outer`` or ``inner``. Column names of the
-    two sides must not overlap. ``hot`` maps hot key tuples to True when the key is to be
-    salted on the left (see :func:`find_hot_keys`); without hot keys this is the plain join.
+    Repeats collapse before the shuffle, so a frequent key costs nothing in the anti join. Grouping
+    on a second column as well leaves the result without the join's partitioning: the join then
+    shuffles it itself, which is what lets Spark split the other side.
     """
-    if not hot:
-        return _plain(left, right, on, how)
-    lkeys = [lk for lk, _ in on]
-    rkeys = [rk for _, rk in on]
+    copy = F.pmod(F.xxhash64(*df.columns), F.lit(_COPIES))
+    found = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], copy.alias(_COPY))
+    return found.distinct().drop(_COPY)
 
-    spark = left.sparkSession
-    left_types = {f.name: f.dataType for f in left.schema.fields}
-    schema = T.StructType(
-        [T.StructField(f"_tally_k{i}", left_types[lk]) for i, lk in enumerate(lkeys)]
-        + [T.StructField(_LEFT_HOT, T.BooleanType())]
-    )
-    # Bounded by 2 * max_hot_keys rows, so broadcasting it is safe at any data size.
-    hot_df = F.broadcast(spark.createDataFrame([list(k) + [v] for k, v in hot.items()], schema))
-    hot_names = [f"_tally_k{i}" for i in range(len(lkeys))]
 
-    def match(df: DataFrame, keys: list[str]):
-        cond = None
-        for k, h in zip(keys, hot_names):
-            c = df[k] == hot_df[h]
-            cond = c if cond is None else cond & c
-        return cond
+def _without_partner(df: DataFrame, keys: list[str], other: DataFrame, other_keys: list[str]) -> DataFrame:
+    names = [f"_other_{i}" for i in range(len(keys))]
+    present = _present_keys(other, other_keys, names)
+    return df.join(present, reduce(and_, [F.col(k) == F.col(n) for k, n in zip(keys, names)]), "left_anti")
 
-    cold_left = left.join(hot_df, match(left, lkeys), "left_anti")
-    cold_right = right.join(hot_df, match(right, rkeys), "left_anti")
-    cold = _plain(cold_left, cold_right, on, how)
 
-    def tagged(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.join(hot_df, match(df, keys), "inner").drop(*hot_names)
-
-    hot_l = tagged(left, lkeys)
-    hot_r = tagged(right, rkeys)
-    def one_salt(df: DataFrame):
-        return F.array(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
-
-    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-    salted_l = hot_l.withColumn(
-        _SALT, F.explode(F.when(F.col(_LEFT_HOT), one_salt(left)).otherwise(every_salt))
-    ).drop(_LEFT_HOT)
-    salted_r = hot_r.withColumn(
-        _SALT, F.explode(F.when(~F.col(_LEFT_HOT), one_salt(right)).otherwise(every_salt))
-    ).drop(_LEFT_HOT)
-    salted_r = salted_r.withColumnRenamed(_SALT, _SALT + "_r")
-    pairs = _plain(salted_l, salted_r, on + [(_SALT, _SALT + "_r")], "inner").drop(
-        _SALT, _SALT + "_r"
-    )
-    parts = [cold.select(*left.columns, *right.columns), pairs.select(*left.columns, *right.columns)]
-
-    # Hot-key rows without any partner: the other side has no row for that key at all.
-    def present_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-        # At most one row per hot key: bounded, broadcast.
-        return F.broadcast(df.select(*keys).distinct())
+def outer_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], how: str) -> DataFrame:
+    """``left`` joined with ``right`` on pairs of equal columns.
 
+    ``how`` is ``full_outer``, ``left_outer``, ``right_outer`` or ``inner``. Column names of the two
+    sides must not overlap. A null key matches nothing. Each side is read once for every part, so
+    pass stored tables (:func:`tally.workspace.stored`) where a side is costly to compute.
+    """
+    left_keys, right_keys = [k for k, _ in on], [k for _, k in on]
+    joined = left.join(right, reduce(and_, [F.col(a) == F.col(b) for a, b in on]), "inner")
     if how in ("full_outer", "left_outer"):
-        seen = present_keys(hot_r.select(*rkeys), rkeys)
-        cond = None
-        for lk, rk in on:
-            c = hot_l[lk] == seen[rk]
-            cond = c if cond is None else cond & c
-        lonely = hot_l.drop(_LEFT_HOT).join(seen, cond, "left_anti")
-        parts.append(
-            lonely.select(*left.columns, *[F.lit(None).cast(t).alias(c) for c, t in right.dtypes])
-        )
+        lonely = _without_partner(left, left_keys, right, right_keys)
+        joined = joined.unionByName(lonely, allowMissingColumns=True)
     if how in ("full_outer", "right_outer"):
-        seen = present_keys(hot_l.select(*lkeys), lkeys)
-        cond = None
-        for lk, rk in on:
-            c = hot_r[rk] == seen[lk]
-            cond = c if cond is None else cond & c
-        lonely = hot_r.drop(_LEFT_HOT).join(seen, cond, "left_anti")
-        parts.append(
-            lonely.select(*[F.lit(None).cast(t).alias(c) for c, t in left.dtypes], *right.columns)
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        lonely = _without_partner(right, right_keys, left, left_keys)
+        joined = joined.unionByName(lonely, allowMissingColumns=True)
+    return joined

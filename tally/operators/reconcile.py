@@ -57,20 +57,15 @@ def join_sides(
     how: str,
     *,
     by_batch: bool = True,
-    hot: dict | None = None,
 ) -> DataFrame:
-    """Join ERP orders and settlement rows on (batch, order key) with presence markers.
-
-    ``hot`` holds the hot (batch, key) pairs to salt, as found by
-    :func:`tally.operators.joins.find_hot_keys`.
-    """
+    """Join ERP orders and settlement rows on (batch, order key) with presence markers."""
     e = erp.withColumn(HAS_ERP, F.lit(True))
     s = settlement.withColumn(HAS_SETTLEMENT, F.lit(True))
     on = [("cod_pedido_comprador_num", settlement_key)]
     if by_batch:
         s = s.withColumnRenamed("report_date", _SETTLEMENT_BATCH)
         on = [("report_date", _SETTLEMENT_BATCH)] + on
-    joined = outer_join(e, s, on, how, hot=hot)
+    joined = outer_join(e, s, on, how)
     if by_batch:
         joined = joined.withColumn(
             "report_date", F.coalesce(F.col("report_date"), F.col(_SETTLEMENT_BATCH))
@@ -143,38 +138,34 @@ SPECS: dict[str, MatchSpec] = {
 
 
 def reconcile_one(spec: MatchSpec, erp: DataFrame, settlement: DataFrame, *, by_batch: bool = True,
-                  keep_presence: bool = False, hot=None) -> DataFrame:
+                  keep_presence: bool = False) -> DataFrame:
     """One marketplace: channel filter, join on (batch, key), rule and status."""
     orders = erp if spec.channels is None else erp.where(F.col("marketplace").isin(*spec.channels))
-    joined = join_sides(orders, settlement, spec.key, spec.how, by_batch=by_batch, hot=hot)
+    joined = join_sides(orders, settlement, spec.key, spec.how, by_batch=by_batch)
     return finish(joined, spec.rule(F.col), spec.columns, by_batch=by_batch, keep_presence=keep_presence)
 
 
 def reconcile_b2w(erp: DataFrame, pivot: DataFrame, *, by_batch: bool = True,
-                  keep_presence: bool = False, hot=None) -> DataFrame:
+                  keep_presence: bool = False) -> DataFrame:
     """ERP orders of the four B2W channels against the B2W delivery groups (full outer)."""
-    return reconcile_one(SPECS["b2w"], erp, pivot, by_batch=by_batch, keep_presence=keep_presence, hot=hot)
+    return reconcile_one(SPECS["b2w"], erp, pivot, by_batch=by_batch, keep_presence=keep_presence)
 
 
-def reconcile_carrefour(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False,
-                        hot=None) -> DataFrame:
+def reconcile_carrefour(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False) -> DataFrame:
     """Carrefour orders against Carrefour settlement orders: goods and freight compared apart."""
-    return reconcile_one(SPECS["carrefour"], erp, pivot, keep_presence=keep_presence, hot=hot)
+    return reconcile_one(SPECS["carrefour"], erp, pivot, keep_presence=keep_presence)
 
 
-def reconcile_colombo(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False,
-                      hot=None) -> DataFrame:
+def reconcile_colombo(erp: DataFrame, pivot: DataFrame, *, keep_presence: bool = False) -> DataFrame:
     """Colombo orders against delivery groups; one instalment times the count is the total."""
-    return reconcile_one(SPECS["colombo"], erp, pivot, keep_presence=keep_presence, hot=hot)
+    return reconcile_one(SPECS["colombo"], erp, pivot, keep_presence=keep_presence)
 
 
-def reconcile_viavarejo(erp: DataFrame, net: DataFrame, *, keep_presence: bool = False,
-                        hot=None) -> DataFrame:
+def reconcile_viavarejo(erp: DataFrame, net: DataFrame, *, keep_presence: bool = False) -> DataFrame:
     """Every settled Via Varejo order against ERP orders of any channel, sign ignored."""
-    return reconcile_one(SPECS["viavarejo"], erp, net, keep_presence=keep_presence, hot=hot)
+    return reconcile_one(SPECS["viavarejo"], erp, net, keep_presence=keep_presence)
 
 
-def reconcile_zoom(erp: DataFrame, lines: DataFrame, *, keep_presence: bool = False,
-                   hot=None) -> DataFrame:
+def reconcile_zoom(erp: DataFrame, lines: DataFrame, *, keep_presence: bool = False) -> DataFrame:
     """Zoom ERP orders against payment-cycle lines one by one (no aggregation)."""
-    return reconcile_one(SPECS["zoom"], erp, lines, keep_presence=keep_presence, hot=hot)
+    return reconcile_one(SPECS["zoom"], erp, lines, keep_presence=keep_presence)

@@ -12,14 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions import month_name, rate, year_or_zero
+from tally.functions import month_name, order_key_of, rate, year_or_zero
 from tally.operators import ledgers
-from tally.operators.erp import erp_orders
+from tally.operators.erp import erp_orders, parsed_erp_lines
 from tally.operators.ranking import global_rank
 from tally.plans.profiles import PROFILES
-from tally.plans.reconciliation import all_reconciled, reconciled, settlement
+from tally.plans.reconciliation import all_reconciled, channel_orders, reconciled, settlement
 from tally.sources.tables import read_erp, read_lines
 from tally.types import MONEY
+from tally.workspace import run_dir, stored
 
 
 def _count_if(cond: Column) -> Column:
@@ -174,16 +175,16 @@ def b2w_freight_deducted_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct Carrefour keys per batch on each side, before and after the join."""
-    orders = erp_orders(read_erp(spark, data_dir)).where(F.col("marketplace") == "CARREFOUR")
+    """Distinct Carrefour keys per batch on each side, before and after the join. A batch in which
+    no line has a key gets a row of zeros."""
+    p = PROFILES["carrefour"]
+    orders = stored(channel_orders(p, erp_orders(read_erp(spark, data_dir))), "orders")
     raw = read_lines(spark, data_dir, "carrefour_ledger")
-    pivot = ledgers.pivot_carrefour(raw)
-    joined = reconciled(spark, data_dir, "carrefour")
+    pivot = stored(p.prepare(raw), p.ledger)
+    joined = stored(p.reconcile(orders, pivot), "reconciled")
 
     def keys(df: DataFrame, metric: str, key: str, cond: Column = F.lit(True)) -> DataFrame:
-        return df.where(cond & F.col(key).isNotNull()).select(
-            "report_date", F.lit(metric).alias("metric"), F.col(key).alias("key")
-        )
+        return df.where(cond).select("report_date", F.lit(metric).alias("metric"), F.col(key).alias("key"))
 
     paired = F.col("status").isin("matched", "mismatch")
     metrics = [
@@ -198,22 +199,21 @@ def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
              "joined_settlement_keys", "paired_keys"]
     distinct = reduce(DataFrame.unionByName, metrics).distinct()
     return distinct.groupBy("report_date").agg(
-        *[_count_if(F.col("metric") == m).alias(m) for m in names]
+        *[_count_if((F.col("metric") == m) & F.col("key").isNotNull()).alias(m) for m in names]
     )
 
 
 def late_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements arriving in a later batch than their ERP order, and how many days late."""
-    orders = erp_orders(read_erp(spark, data_dir))
+    orders = stored(erp_orders(read_erp(spark, data_dir)).select(
+        "marketplace", F.col("cod_pedido_comprador_num").alias("key"), F.col("report_date").alias("erp_report_date")
+    ).distinct(), "order-keys")
     parts = []
     for name, p in PROFILES.items():
-        erp = orders if p.erp_channels is None else orders.where(F.col("marketplace").isin(*p.erp_channels))
-        erp_keys = erp.select(
-            F.col("cod_pedido_comprador_num").alias("key"), F.col("report_date").alias("erp_report_date")
-        ).distinct()
-        mp_keys = settlement(spark, data_dir, name).select(
+        erp_keys = channel_orders(p, orders).select("key", "erp_report_date").distinct()
+        mp_keys = stored(settlement(spark, data_dir, name).select(
             F.col(p.settlement_key).alias("key"), F.col("report_date").alias("settlement_report_date")
-        ).where(F.col("key").isNotNull() & (F.col("key") != "-1")).distinct()
+        ).where(F.col("key").isNotNull() & (F.col("key") != "-1")).distinct(), "settlement-keys")
         same = erp_keys.select("key", F.col("erp_report_date").alias("settlement_report_date"))
         waiting = mp_keys.join(same, ["key", "settlement_report_date"], "left_anti")
         earlier = waiting.join(erp_keys, "key").where(
@@ -255,12 +255,12 @@ def monthly_commission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct order keys per source and batch (one pass, no shuffle
-    of keys: each task ships a fixed-size sketch)."""
+    """HyperLogLog++ estimate of distinct order keys per source and batch. ERP keys are estimated
+    straight from the lines: each task ships a fixed-size sketch, no keys."""
     from tally.plans.ledger_views import settlement_keys
 
-    erp = erp_orders(read_erp(spark, data_dir)).select(
-        F.lit("erp").alias("source"), "report_date", F.col("cod_pedido_comprador_num").alias("key")
+    erp = parsed_erp_lines(read_erp(spark, data_dir)).select(
+        F.lit("erp").alias("source"), "report_date", order_key_of(F.col("cod_pedido_comprador")).alias("key")
     )
     keys = erp.unionByName(settlement_keys(spark, data_dir))
     return keys.groupBy("source", "report_date").agg(
@@ -287,7 +287,6 @@ def commission_rate_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 def triage_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked B2W review list, exported as tab-separated text and read back from the export."""
     from tally.sinks.report_csv import read_text_csv
-    from tally.workspace import run_dir
 
     ranked = triage_rows(spark, data_dir)
     path = run_dir(spark, "triage_order")
@@ -309,7 +308,6 @@ def reconcile_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reconciliation status per marketplace and order key after applying every batch."""
     from tally.operators.status_table import StatusTable, batch_statuses
-    from tally.workspace import run_dir
 
     table = StatusTable(spark, run_dir(spark, "reconciliation_status"))
     table.apply(batch_statuses(all_reconciled(spark, data_dir)))

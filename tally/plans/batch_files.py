@@ -234,8 +234,7 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from tally.plans.reconciliation import hot_keys
-    from tally.workspace import run_dir
+    from tally.workspace import run_dir, stored
 
     p = profile(marketplace)
     m = p.name
@@ -295,8 +294,8 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
     ledger_lines = _lines(mp_recs, SETTLEMENT_HEADERS[m])
     # The order table feeds the reconciliation and the statistics: computed once, lineage cut.
     on_error = FAIL if erp_policy == STRICT else REJECT
-    orders = erp_orders(erp_lines, on_error=on_error).checkpoint()
-    rows = p.reconcile(orders, p.prepare(ledger_lines, on_error=on_error), hot=hot_keys(p, erp_lines, ledger_lines))
+    orders = stored(erp_orders(erp_lines, on_error=on_error), "orders")
+    rows = p.reconcile(orders, stored(p.prepare(ledger_lines, on_error=on_error), p.ledger))
 
     staged_path = f"{work}/reconciled"
     rows.write.partitionBy("report_date").parquet(staged_path)

@@ -11,9 +11,7 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tally.functions import id_to_string, integer_id, strip_order_suffix
 from tally.operators import ledgers, reconcile
 from tally.types import MONEY
 
@@ -27,37 +25,31 @@ class Profile:
     settlement_key: str
     settlement_amount: Callable[[Callable[[str], Column]], Column]  # of a column accessor
     erp_channels: tuple[str, ...] | None  # None: every channel takes part
-    raw_key: Callable[[], Column]  # the settlement key computed from raw ledger text
 
 
 PROFILES: dict[str, Profile] = {
     "b2w": Profile(
         "b2w", "b2w_ledger", ledgers.pivot_b2w, reconcile.reconcile_b2w, "entrega",
         lambda s: s("venda_marketplace"),
-        ("B2W_NEW_API", "LOJAS AMERICANAS", "SHOPTIME", "SUBMARINO"),
-        lambda: F.when(F.col("entrega").isNull(), F.lit("-1")).otherwise(integer_id(F.col("entrega"))),
+        reconcile.SPECS["b2w"].channels,
     ),
     "carrefour": Profile(
         "carrefour", "carrefour_ledger", ledgers.pivot_carrefour, reconcile.reconcile_carrefour,
         "cod_pedido",
         lambda s: (s("valor_do_pedido") + s("valor_do_envio_do_pedido")).cast(MONEY),
         ("CARREFOUR",),
-        lambda: strip_order_suffix(F.col("numero_pedido")),
     ),
     "colombo": Profile(
         "colombo", "colombo_ledger", ledgers.pivot_colombo, reconcile.reconcile_colombo,
         "numero_entrega", lambda s: s("total"), ("COLOMBO",),
-        lambda: id_to_string(F.col("numero_entrega")),
     ),
     "viavarejo": Profile(
         "viavarejo", "viavarejo_ledger", ledgers.net_viavarejo, reconcile.reconcile_viavarejo,
         "numero_pedido", lambda s: s("valor_transacao"), None,
-        lambda: id_to_string(F.col("numero_pedido")),
     ),
     "zoom": Profile(
         "zoom", "zoom_ledger", ledgers.zoom_lines, reconcile.reconcile_zoom, "numero_pedido",
         lambda s: s("valor_ciclo"), ("ZOOM",),
-        lambda: integer_id(F.col("numero_pedido")),
     ),
 }
 

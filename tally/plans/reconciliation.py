@@ -12,14 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions import channel_of, order_key_of
 from tally.operators import ledgers
 from tally.operators.erp import erp_orders
-from tally.operators.joins import find_hot_keys, hot_key_rows
 from tally.operators.reconcile import HAS_ERP, HAS_SETTLEMENT, reconcile_carrefour
 from tally.plans.profiles import PROFILES, Profile, profile
 from tally.sources.tables import read_erp, read_lines
 from tally.types import MONEY
+from tally.workspace import stored
 
 
 def prepare_erp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,27 +32,9 @@ def settlement(spark: SparkSession, data_dir: str, marketplace: str) -> DataFram
     return p.prepare(read_lines(spark, data_dir, p.ledger))
 
 
-def hot_keys(
-    p: Profile, erp_lines: DataFrame, ledger_lines: DataFrame, *, by_batch: bool = True
-) -> dict | None:
-    """Hot (batch, key) pairs of one reconciliation, counted on the raw key columns.
-
-    Reads two columns per table and needs no parsing, so it costs a small fraction of the
-    reconciliation; disabled when the session sets ``tally.join.hotKeyRows`` to 0.
-    """
-    threshold = hot_key_rows(erp_lines.sparkSession)
-    if threshold is None:
-        return None
-    code = F.coalesce(F.col("cod_pedido_comprador"), F.lit(""))
-    erp = erp_lines
-    if p.erp_channels is not None:
-        erp = erp.where(channel_of(code).isin(*p.erp_channels))
-    batch = [F.col("report_date")] if by_batch else []
-    return find_hot_keys(
-        erp.select(*batch, order_key_of(code)),
-        ledger_lines.select(*batch, p.raw_key()),
-        threshold,
-    )
+def channel_orders(p: Profile, orders: DataFrame) -> DataFrame:
+    """The ERP orders that take part in a marketplace's reconciliation."""
+    return orders if p.erp_channels is None else orders.where(F.col("marketplace").isin(*p.erp_channels))
 
 
 def reconcile_lines(
@@ -62,10 +43,9 @@ def reconcile_lines(
     """Raw ERP lines and raw ledger lines of one marketplace, reconciled per batch."""
     p = profile(marketplace)
     return p.reconcile(
-        erp_orders(erp_lines),
-        p.prepare(ledger_lines),
+        stored(channel_orders(p, erp_orders(erp_lines)), "orders"),
+        stored(p.prepare(ledger_lines), p.ledger),
         keep_presence=keep_presence,
-        hot=hot_keys(p, erp_lines, ledger_lines),
     )
 
 
@@ -109,19 +89,9 @@ def reconcile_carrefour_stripped(spark: SparkSession, data_dir: str) -> DataFram
     orders = erp_orders(erp_lines).withColumn(
         "cod_pedido_comprador_num", F.substring_index(F.col("cod_pedido_comprador_num"), "-", 1)
     )
-    # The stripped keys are coarser than the raw ones, so hot keys are counted after stripping.
-    threshold = hot_key_rows(spark)
-    hot = None
-    if threshold is not None:
-        code = F.coalesce(F.col("cod_pedido_comprador"), F.lit(""))
-        hot = find_hot_keys(
-            erp_lines.where(channel_of(code) == "CARREFOUR").select(
-                "report_date", F.substring_index(order_key_of(code), "-", 1)
-            ),
-            ledger_lines.select("report_date", p.raw_key()),
-            threshold,
-        )
-    return reconcile_carrefour(orders, p.prepare(ledger_lines), hot=hot)
+    return reconcile_carrefour(
+        stored(channel_orders(p, orders), "orders"), stored(p.prepare(ledger_lines), p.ledger)
+    )
 
 
 def b2w_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,46 +102,18 @@ def b2w_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     p = profile("b2w")
     erp_lines = read_erp(spark, data_dir)
     ledger_lines = read_lines(spark, data_dir, p.ledger)
-    orders = erp_orders(erp_lines, by_batch=False)
-    pivot = ledgers.pivot_b2w(ledger_lines, by_batch=False)
-    hot = hot_keys(p, erp_lines, ledger_lines, by_batch=False)
-    return join_b2w(orders, pivot, by_batch=False, hot=hot)
-
-
-def hot_keys_by_profile(
-    erp_lines: DataFrame, ledger_lines: dict[str, DataFrame]
-) -> dict[str, dict | None]:
-    """Hot (batch, key) pairs of several reconciliations, found in one aggregation job over the
-    raw key columns (see :func:`tally.operators.joins.find_hot_keys`)."""
-    threshold = hot_key_rows(erp_lines.sparkSession)
-    if threshold is None:
-        return {name: None for name in ledger_lines}
-    code = F.coalesce(F.col("cod_pedido_comprador"), F.lit(""))
-    left, right = [], []
-    for name, lines in ledger_lines.items():
-        p = profile(name)
-        erp = erp_lines
-        if p.erp_channels is not None:
-            erp = erp.where(channel_of(code).isin(*p.erp_channels))
-        left.append(erp.select(F.lit(p.name).alias("p"), "report_date", order_key_of(code).alias("k")))
-        right.append(lines.select(F.lit(p.name).alias("p"), "report_date", p.raw_key().alias("k")))
-    found = find_hot_keys(
-        reduce(DataFrame.unionByName, left), reduce(DataFrame.unionByName, right), threshold
-    )
-    split: dict[str, dict | None] = {name: {} for name in ledger_lines}
-    for (name, batch, key), salt_left in found.items():
-        split[name][(batch, key)] = salt_left
-    return split
+    orders = stored(channel_orders(p, erp_orders(erp_lines, by_batch=False)), "orders")
+    pivot = stored(ledgers.pivot_b2w(ledger_lines, by_batch=False), p.ledger)
+    return join_b2w(orders, pivot, by_batch=False)
 
 
 def reconcile_all(erp_lines: DataFrame, ledger_lines: dict[str, DataFrame],
                   *, keep_presence: bool = False) -> dict[str, DataFrame]:
-    """Several marketplaces reconciled over one ERP order table, hot keys found in one job."""
-    hot = hot_keys_by_profile(erp_lines, ledger_lines)
-    orders = erp_orders(erp_lines)
+    """Several marketplaces reconciled over one ERP order table, which is rolled up once."""
+    orders = stored(erp_orders(erp_lines), "orders")
     return {
         name: profile(name).reconcile(
-            orders, profile(name).prepare(lines), keep_presence=keep_presence, hot=hot[name]
+            orders, stored(profile(name).prepare(lines), name), keep_presence=keep_presence
         )
         for name, lines in ledger_lines.items()
     }
@@ -183,8 +125,7 @@ def all_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     ``marketplace`` is the profile name, ``channel`` the ERP sales channel, ``order_key`` the ERP
     key, ``settlement_key`` the profile's settlement key, ``erp_amount`` and
     ``settlement_amount`` the two compared totals, ``has_erp`` / ``has_settlement`` the origin.
-    The five joins form one plan; each reads only its channels of the ERP table (the channel
-    filter reaches the scan), which measured faster than sharing a checkpointed ERP table.
+    The ERP lines are read and rolled up once; the five joins read the stored order table.
     """
     erp_lines = read_erp(spark, data_dir)
     ledger_lines = {name: read_lines(spark, data_dir, p.ledger) for name, p in PROFILES.items()}

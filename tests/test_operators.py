@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tally.operators.clusters import fanout_clusters
-from tally.operators.joins import find_hot_keys, outer_join
+from tally.operators.joins import outer_join
 from tally.operators.ranking import global_rank
 from tally.operators.status_table import StatusTable, batch_statuses
 
@@ -27,20 +27,18 @@ def test_global_rank_matches_sorted_positions(spark):
     assert got == sorted(want, key=lambda t: (key(t), t[2]))
 
 
-def test_salted_outer_join_equals_plain_join(spark):
+def test_outer_joins_equal_those_of_spark(spark):
     left = spark.createDataFrame(
-        [("d", "hot", i) for i in range(40)] + [("d", "k1", 1), ("d", "k2", 2), ("d", None, 3)],
+        [("d", "hot", i) for i in range(40)] + [("d", "k1", 1), ("d", "k2", 2), ("d", "k2", 2), ("d", None, 3)],
         "ld string, lk string, lv int")
     right = spark.createDataFrame(
-        [("d", "hot", 100), ("d", "hot", 101), ("d", "k1", 5), ("d", "k3", 6)] + [("d", "rhot", i) for i in range(30)],
-        "rd string, rk string, rv int")
-    on = [("ld", "rd"), ("lk", "rk")]
-    hot = find_hot_keys(left.select("ld", "lk"), right.select("rd", "rk"), 10)
-    assert hot == {("d", "hot"): True, ("d", "rhot"): False}
+        [("d", "hot", 100), ("d", "hot", 101), ("d", "k1", 5), ("d", "k3", 6), ("e", "k2", 7), (None, None, 8)]
+        + [("d", "rhot", i) for i in range(30)], "rd string, rk string, rv int")
     for how in ("full_outer", "left_outer", "right_outer", "inner"):
-        plain = sorted(map(tuple, outer_join(left, right, on, how).collect()), key=repr)
-        salted = sorted(map(tuple, outer_join(left, right, on, how, hot=hot, buckets=4).collect()), key=repr)
-        assert salted == plain, how
+        plain = left.join(right, (left.ld == right.rd) & (left.lk == right.rk), how)
+        got = outer_join(left, right, [("ld", "rd"), ("lk", "rk")], how)
+        assert got.columns == plain.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
 
 
 def _status_rows(spark, rows):
@@ -101,23 +99,6 @@ def test_fanout_clusters_match_union_find(spark):
     assert got == want
 
 
-def test_sampled_detection_finds_a_key_holding_a_third_of_the_rows(spark):
-    n = 90_000
-    left = spark.range(n).select(
-        F.lit("d").alias("d"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k")
-    )
-    right = spark.range(10).select(F.lit("d").alias("d"), F.col("id").cast("string").alias("k"))
-    # A key counts as hot from 20,000 rows; detection counts a 5% sample.
-    hot = find_hot_keys(left, right, 20_000, fraction=0.05)
-    assert hot == {("d", "hot"): True}
-    lk = left.select(F.col("d").alias("ld"), F.col("k").alias("lk"), F.col("k").alias("lv"))
-    rk = right.select(F.col("d").alias("rd"), F.col("k").alias("rk"))
-    salted = outer_join(lk, rk, [("ld", "rd"), ("lk", "rk")], "full_outer", hot=hot, buckets=8)
-    plain = outer_join(lk, rk, [("ld", "rd"), ("lk", "rk")], "full_outer")
-    assert salted.count() == plain.count() == n + 4  # right keys 0, 3, 6 and 9 have no partner
-    assert salted.where(F.col("rk").isNotNull()).count() == plain.where(F.col("rk").isNotNull()).count()
-
-
 def test_fanout_clusters_join_a_long_chain(spark):
     # Made-up chain: key i shares invoice i with key i+1, sixty links long, plus a lone order.
     rows = [("d", f"k{i:03d}", f"n{i:03d}", D("1.00")) for i in range(60)]

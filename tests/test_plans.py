@@ -32,7 +32,15 @@ def test_core_plan_shape(spark, sf0001, name):
 
 
 def test_scan_prunes_and_pushes(spark, sf0001):
-    df = reconciliation.reconcile_b2w(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(reconciliation.prepare_erp(spark, sf0001))
     assert "PushedFilters: [IsNotNull(nota_fiscal), IsNotNull(dt_abertura)]" in text
     assert "descricao" not in text and "sku" not in text  # unused columns are not read
+
+
+def test_all_marketplaces_share_one_roll_up(spark, sf0001, monkeypatch):
+    reads = []
+    read_erp = reconciliation.read_erp
+    monkeypatch.setattr(reconciliation, "read_erp", lambda *a: reads.append(a) or read_erp(*a))
+    plan = _plan(audits.coverage_summary(spark, sf0001))
+    assert len(reads) == 1
+    assert "erp_lines.parquet" not in plan  # the joins read the stored order table

@@ -98,21 +98,6 @@ def test_zoom(spark, erp):
     ])
 
 
-def test_hot_keys_do_not_change_results(spark, erp):
-    """Salting every key as hot gives the same rows as the plain join."""
-    ledger = golden.frame(spark, "zoom_ledger")
-    plain = reconcile_lines("zoom", erp, ledger).collect()
-    spark.conf.set("tally.join.hotKeyRows", "1")
-    try:
-        salted = reconcile_lines("zoom", erp, ledger).collect()
-        via_plain = reconcile_lines("viavarejo", erp, golden.frame(spark, "viavarejo_ledger")).collect()
-    finally:
-        spark.conf.unset("tally.join.hotKeyRows")
-    via = reconcile_lines("viavarejo", erp, golden.frame(spark, "viavarejo_ledger")).collect()
-    assert sorted(map(tuple, salted), key=repr) == sorted(map(tuple, plain), key=repr)
-    assert sorted(map(tuple, via_plain), key=repr) == sorted(map(tuple, via), key=repr)
-
-
 def test_strict_mode_fails_on_bad_text(spark, erp):
     from pyspark.errors import PySparkException
     from py4j.protocol import Py4JJavaError

@@ -1,47 +1,40 @@
-"""A reconciliation where one order key holds a third of the rows: salted and plain runs agree."""
+"""Outer joins where one order key holds a third of the rows: Spark splits that key between tasks."""
 
 from __future__ import annotations
 
-from collections import Counter
-
-from tally.plans.reconciliation import reconcile_lines
-
-
-def _lines(spark):
-    # Made-up lines: 300 ERP invoices, every third one under the single key 7777.
-    erp = []
-    for i in range(300):
-        key = "7777" if i % 3 == 0 else str(1000 + i)
-        erp.append(("2020-03-16", "fup.csv", i + 2, f"SUBMARINO-{key}", str(i), "05/03/2020", "10,00", "1,00"))
-    ledger = [("2020-03-16", "b2w.csv", i + 2, "Submarino", "05/03/2020", f"R{i}", k, "Venda Marketplace", "11,00")
-              for i, k in enumerate(["7777", "7777", "1001", "1002", "5555"])]
-    erp_df = spark.createDataFrame(erp, "report_date string, source_file string, line_no int, "
-                                   "cod_pedido_comprador string, nota_fiscal string, dt_abertura string, "
-                                   "total_com_ipi string, frete string")
-    ledger_df = spark.createDataFrame(ledger, "report_date string, source_file string, line_no int, "
-                                      "nome_fantasia string, data_pedido string, ref_pedido string, "
-                                      "entrega string, lancamento string, valor string")
-    return erp_df, ledger_df
-
-
-def test_hot_key_is_salted_and_results_are_unchanged(spark):
-    erp, ledger = _lines(spark)
-    spark.conf.set("tally.join.hotKeyRows", "0")
-    try:
-        plain = reconcile_lines("b2w", erp, ledger)
-        want = Counter(map(tuple, plain.collect()))
-    finally:
-        spark.conf.unset("tally.join.hotKeyRows")
-    spark.conf.set("tally.join.hotKeyRows", "50")
-    try:
-        salted = reconcile_lines("b2w", erp, ledger)
-        plan = salted._jdf.queryExecution().executedPlan().toString()
-        got = Counter(map(tuple, salted.collect()))
-    finally:
-        spark.conf.unset("tally.join.hotKeyRows")
-    assert "_tally_salt" in plan  # the hot key went through the salted join
-    assert got == want
-    # The hot key's 100 invoices each pair with its two settlement groups (they differ by
-    # order reference).
-    hot_rows = [r for r in salted.collect() if r.cod_pedido_comprador_num == "7777"]
-    assert len(hot_rows) == 100 * 2
+import pytest
+from pyspark.sql import functions as F
+
+from tally.operators.joins import outer_join
+
+# Thresholds low enough for a small table to count as skewed.
+SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@pytest.fixture()
+def small_thresholds(spark):
+    before = {k: spark.conf.get(k, None) for k in SMALL}
+    for k, v in SMALL.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("partner", ["hot", "none"])
+def test_a_key_with_a_third_of_the_rows_is_split(spark, small_thresholds, partner):
+    n = 90_000
+    key = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+    left = spark.range(0, n, 1, 8).select(key.alias("lk"), F.col("id").alias("lv"))
+    right = spark.createDataFrame([(partner, 1), ("1", 2), ("x", 3)], "rk string, rv int")
+    joined = outer_join(left, right, [("lk", "rk")], "full_outer")
+    rows = joined.collect()
+    assert len(rows) == n + (1 if partner == "hot" else 2)
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
