@@ -81,12 +81,12 @@ def batch_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_headers(spark: SparkSession, root: str) -> DataFrame:
     """Raw header names of every taken file beside their trimmed form."""
-    return exports.header_names(exports.records(exports.taken_files(spark, root)))
+    return exports.header_names(exports.headers(exports.taken_files(spark, root)))
 
 
 def union_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Per batch folder and side, the columns of the union by name and how many files have each."""
-    headers = exports.records(exports.taken_files(spark, root)).where(F.col("kind") == "header")
+    headers = exports.headers(exports.taken_files(spark, root)).where(F.col("kind") == "header")
     folder = ["marketplace", "report_date", "side"]
     per_file = headers.select(*folder, "file_path", F.explode(F.array_distinct("names")).alias("column_name"))
     files = headers.groupBy(*folder).agg(F.count(F.lit(1)).alias("files_in_folder"))
@@ -112,8 +112,8 @@ def bad_line_policy(spark: SparkSession, root: str) -> DataFrame:
 
 def bad_file_policy(spark: SparkSession, root: str) -> DataFrame:
     """ERP files without a header record (empty or blank), which strict runs refuse."""
-    recs = exports.records(exports.taken_files(spark, root, side="fup"))
-    return recs.where(F.col("kind") == "unreadable").select("file_path", "marketplace", "report_date")
+    heads = exports.headers(exports.taken_files(spark, root, side="fup"))
+    return heads.where(F.col("kind") == "unreadable").select("file_path", "marketplace", "report_date")
 
 
 # -------------------------------------------------------------------------- scans
@@ -200,7 +200,7 @@ def _check_headers(files: DataFrame, required: set[str], what: str, batches: lis
     """Batches whose files together lack a required column, with the missing columns; fails
     before any processing unless ``fail`` is off. With ``may_be_empty`` a batch without any
     readable file passes."""
-    headers = exports.records(files, header_only=True).where(F.col("kind") == "header")
+    headers = exports.headers(files).where(F.col("kind") == "header")
     names = headers.select("report_date", F.explode("names").alias("n")).distinct()
     present: dict[str, set[str]] = {}
     for r in names.collect():  # header names per batch: bounded by the export layout
@@ -260,8 +260,8 @@ def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates:
         erp_files = erp_files.where(F.col("report_date").isin(*report_dates))
         mp_files = mp_files.where(F.col("report_date").isin(*report_dates))
 
-    # Tokenising runs Python over every byte, so each side is tokenised once and staged as
-    # parquet in the shared folder; every later step reads the staged records.
+    # Each side is parsed once and staged as parquet in the shared folder; every later step reads the
+    # staged records.
     work = run_dir(spark, f"batch-{m}")
     erp_recs = _stage(exports.records(erp_files, bind=list(ERP_HEADERS)), f"{work}/erp_records")
     mp_recs = _stage(

@@ -206,3 +206,16 @@ def test_unparseable_money_fails_a_strict_run_and_is_listed_by_a_tolerant_one(sp
         B.run_batch(spark, str(tmp_path), "colombo", output_root=str(tmp_path / "out"))
     run = B.run_batch(spark, str(tmp_path), "colombo", erp_policy=B.TOLERANT, output_root=str(tmp_path / "out"))
     assert run.rejected_lines.count() == 1
+
+
+def test_records_keep_long_fields_and_line_breaks(spark, tmp_path):
+    long = "x" * 200_000
+    text = (" \r\n" + ERP_HEADER + f'COLOMBO-1;"1\r\n2";;"{long}";"a ""b; c"""\r\n'
+            + "\r\n  \r\n" + 'COLOMBO-2;2;;;;"d"";e"\r\n' + 'COLOMBO-3;3;01/01/2020;"5,00";"6,00"')
+    _write(str(tmp_path), "reports/colombo/2020-01-01/fup/a b+c%20[1].csv", text.encode("latin-1"))
+    rows = B.scan_erp(spark, str(tmp_path), policy=B.TOLERANT).orderBy("record_no").collect()
+    assert [tuple(r)[3:] for r in rows] == [
+        (1, "COLOMBO-1", "1\r\n2", None, long, 'a "b; c"'),
+        (3, "COLOMBO-3", "3", "01/01/2020", "5,00", "6,00"),
+    ]
+    assert [(r.record_no, r.fields) for r in B.bad_line_policy(spark, str(tmp_path)).collect()] == [(2, 6)]
