@@ -9,10 +9,10 @@ metrics AS (
   UNION SELECT report_date, 'paired_keys', cod_pedido FROM joined WHERE status IN ('matched', 'mismatch')
 )
 SELECT report_date,
-  CAST(count(*) FILTER (WHERE metric = 'erp_keys') AS BIGINT) AS erp_keys,
-  CAST(count(*) FILTER (WHERE metric = 'raw_settlement_keys') AS BIGINT) AS raw_settlement_keys,
-  CAST(count(*) FILTER (WHERE metric = 'settlement_keys') AS BIGINT) AS settlement_keys,
-  CAST(count(*) FILTER (WHERE metric = 'joined_erp_keys') AS BIGINT) AS joined_erp_keys,
-  CAST(count(*) FILTER (WHERE metric = 'joined_settlement_keys') AS BIGINT) AS joined_settlement_keys,
-  CAST(count(*) FILTER (WHERE metric = 'paired_keys') AS BIGINT) AS paired_keys
-FROM metrics WHERE key IS NOT NULL GROUP BY report_date
+  CAST(count(*) FILTER (WHERE metric = 'erp_keys' AND key IS NOT NULL) AS BIGINT) AS erp_keys,
+  CAST(count(*) FILTER (WHERE metric = 'raw_settlement_keys' AND key IS NOT NULL) AS BIGINT) AS raw_settlement_keys,
+  CAST(count(*) FILTER (WHERE metric = 'settlement_keys' AND key IS NOT NULL) AS BIGINT) AS settlement_keys,
+  CAST(count(*) FILTER (WHERE metric = 'joined_erp_keys' AND key IS NOT NULL) AS BIGINT) AS joined_erp_keys,
+  CAST(count(*) FILTER (WHERE metric = 'joined_settlement_keys' AND key IS NOT NULL) AS BIGINT) AS joined_settlement_keys,
+  CAST(count(*) FILTER (WHERE metric = 'paired_keys' AND key IS NOT NULL) AS BIGINT) AS paired_keys
+FROM metrics GROUP BY report_date
