@@ -326,7 +326,8 @@ def fanout_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatch_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mismatch risk of the ERP orders of the newest batches, learned from the older ones."""
-    from tally.operators.risk import fit_and_score, order_features, training_rows
+    from tally.operators.risk import fit_and_score, order_features, with_verdicts
 
-    rows = training_rows(all_reconciled(spark, data_dir), order_features(read_erp(spark, data_dir)))
-    return fit_and_score(rows.checkpoint())
+    channels = {name: p.erp_channels or (name.upper(),) for name, p in PROFILES.items()}
+    orders = order_features(read_erp(spark, data_dir), channels)
+    return fit_and_score(stored(with_verdicts(orders, all_reconciled(spark, data_dir)), "order-risk"))

@@ -65,6 +65,8 @@ def test_risk_model_beats_chance_on_held_out_batches(spark, sf001):
     newest = {r.report_date for r in rows}
     history = {r.report_date for r in reconciliation.prepare_erp(spark, sf001).select("report_date").distinct().collect()}
     assert newest and newest < history  # only the newest batches are scored
+    assert len({r[:6] for r in rows}) == len(rows)  # one score an order
+    assert any(r.marketplace == "viavarejo" and r.settled_differently is None for r in rows)
 
 
 def test_clusters_match_union_find_on_real_tables(spark, sf0001):
