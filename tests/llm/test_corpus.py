@@ -140,7 +140,29 @@ def test_repeated_passages_leave_all_but_the_first_document(spark):
     rows = [(1, f"Start one. {passage} End one."), (2, f"Begin two and then {passage} End two."), (3, "Nothing of it."), (4, None)]
     found = {r.doc_id: r for r in repeated_spans.without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].text == rows[0][1] and found[3].text == rows[2][1] and found[4].text == ""
-    assert found[2].text == "Begin two and then The first sentence has quite a few words in it. End two."
+    assert re.fullmatch(r"Begin two and then( \w+){0,7} End two\.", found[2].text) and found[2].n_removed == 2
+
+
+def test_repeated_passages_are_found_wherever_sentences_end(spark):
+    draw = random.Random(3)
+    text = lambda n: [f"{draw.choice('abcdef')}{draw.randrange(10**6)}" for _ in range(n)]
+    passages = [text(n) for n in (27, 51, 60, 90) for _ in range(20)]
+    rows, own = [], {}
+    for i, passage in enumerate(passages):
+        before, after = text(9), text(9)
+        edited = [w + "." * (k % 11 == 5) for k, w in enumerate(passage)]
+        rows += [(i, " ".join([*text(5), *passage, *text(5)])), (1000 + i, " ".join([*before, *(edited if i % 2 else passage), *after]))]
+        own[1000 + i] = before, passage, after
+    found = {r.doc_id: r.text for r in repeated_spans.without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, t in rows:
+        if i < 1000:
+            assert found[i] == t
+            continue
+        before, passage, after = own[i]
+        left = words(found[i])
+        assert left[:9] == before and left[-9:] == after
+        rest = left[9:-9]
+        assert any(rest == passage[:k] + passage[len(passage) - len(rest) + k :] for k in range(8) if len(rest) - k in range(8))
 
 
 def test_shards_are_even_and_gapless(docs, texts, tmp_path):
