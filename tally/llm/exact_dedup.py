@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.llm.texts import ROW_KEY, documents, id_and_text, rows_with_ids
+from tally.llm.texts import ROW_KEY, documents, id_and_text
 
 #: Characters that do not count when texts are compared.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -26,17 +26,18 @@ SALTS = 32
 _LONGEST = 2**31 - 1
 
 
+def _measured(text: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Length of each text, the digest of the text without white space, and that content."""
+    text = text.fill_null("")
+    content = [x.translate(None, WHITE_SPACE) for x in text.cast(pa.binary()).to_pylist()]
+    digest = [hashlib.sha256(x).hexdigest() for x in content]
+    return pc.utf8_length(text).cast(pa.int64()), pa.array(digest, pa.string()), pa.array(content, pa.binary())
+
+
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text = batch.column("text").fill_null("")
-        content = [x.translate(None, WHITE_SPACE) for x in text.cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").cast(pa.int64()),
-                pc.utf8_length(text).cast(pa.int64()),
-                pa.array([hashlib.sha256(x).hexdigest() for x in content], pa.string()),
-                pa.array(content, pa.binary()),
-            ],
+            [batch.column("doc_id").cast(pa.int64()), *_measured(batch.column("text"))],
             names=["doc_id", "n_chars", "text_sha256", "content"],
         )
 
@@ -75,14 +76,8 @@ def text_groups(contents: DataFrame, salts: int = SALTS) -> DataFrame:
     )
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
-
-    Texts are equal if they are so without white space; null counts as empty. Of equal texts the
-    one with the most characters stays, then the one with the smallest id. If whole rows repeat,
-    one of them stays. A row without an id stays only if its whole group has none. Other columns
-    are ignored, whatever their names, and an empty table gives an empty result.
-    """
+def marked_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of ``exact_duplicates``, and the length n_chars of each text."""
     contents = with_content(docs, id_col, text_col)
     # Joined by a hash of the digest, both sides are shuffled anew, so that Spark can split the
     # partition of a text that fills much of the corpus.
@@ -91,13 +86,38 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = contents.select("doc_id", "n_chars", "text_sha256", part).join(groups, ["part", "text_sha256"])
     best = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "text_sha256").orderBy(F.desc("n_chars")))
-    return found.select("doc_id", "keep_id", "group_size", (best & (repeat == 1)).alias("kept"), "text_sha256")
+    return found.select(
+        "doc_id", "keep_id", "group_size", (best & (repeat == 1)).alias("kept"), "text_sha256", "n_chars"
+    )
+
+
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
+
+    Texts are equal if they are so without white space; null counts as empty. Of equal texts the
+    one with the most characters stays, then the one with the smallest id. If whole rows repeat,
+    one of them stays. A row without an id stays only if its whole group has none. Other columns
+    are ignored, whatever their names, and an empty table gives an empty result.
+    """
+    return marked_rows(docs, id_col, text_col).drop("n_chars")
+
+
+def _lengths_and_digests(text: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(_measured(text)[:2], names=["n_chars", "text_sha256"])
 
 
 def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept")
-    return rows_with_ids(docs, kept.select("doc_id"), id_col).dropDuplicates([ROW_KEY]).drop(ROW_KEY)
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Rows are told apart by id, length and digest together, as ids may be null or repeat.
+    """
+    # A null id is left out of the key, which then has two parts instead of three.
+    key = lambda doc_id, of: F.concat_ws(" ", doc_id.cast("long"), F.col(f"{of}n_chars"), F.col(f"{of}text_sha256"))
+    kept = marked_rows(docs, id_col, text_col).where("kept").select(key(F.col("doc_id"), "").alias(ROW_KEY))
+    measured = F.arrow_udf(_lengths_and_digests, "struct<n_chars: long, text_sha256: string>")
+    keyed = docs.withColumn(ROW_KEY, measured(F.col(f"`{text_col}`")))
+    keyed = keyed.withColumn(ROW_KEY, key(F.col(f"`{id_col}`"), f"{ROW_KEY}."))
+    return keyed.join(kept, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY)
 
 
 def exact_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,12 @@ def test_exact_duplicates(docs, texts):
     assert kept.count() == len(groups) and kept.columns == docs.columns
 
 
+def test_distinct_documents_without_ids_or_with_repeated_ones(spark):
+    rows = [(None, "one"), (None, "two"), (None, "t w o"), (None, "three"), (None, "three"), (7, "four"), (7, "five"), (7, "fi ve"), (8, "four"), (None, "five")]
+    kept = exact_dedup.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, "one"), (None, "t w o"), (None, "three"), (7, "four"), (7, "fi ve")], key=str)
+
+
 def test_near_duplicates(docs, texts, tmp_path):
     ids = [*range(len(texts)), 3]
     sets = []
