@@ -32,6 +32,9 @@ SITE_RULES = {
 }
 #: Names of advertising, gambling, adult and pharmacy sites, for URLs that no site rule fits.
 WORD_RULES = {
+    "^ad-server^": "block",
+    "^ads^": "block",
+    "^adserver^": "block",
     "^adult-x^": "block",
     "^casino^": "block",
     "^cheap-pills^": "block",

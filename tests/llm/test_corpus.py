@@ -130,6 +130,9 @@ def test_url_rules(spark):
         "https://example.org/en/123": ("example.org", "/en/123", "example.org/en/1", "block"),
         "https://notexample.com/de/#x": ("notexample.com", "/de/", "com/de/", "block"),
         "https://www.free-bets.example.net/": ("www.free-bets.example.net", "/", None, "block"),
+        "https://m.ads-track.example.com/en/9823": ("m.ads-track.example.com", "/en/9823", None, "block"),
+        "http://adserver.example.net/x": ("adserver.example.net", "/x", None, "block"),
+        "http://loads.example.net/roads": ("loads.example.net", "/roads", None, "allow"),
         "https://free.bets.net?://x.org/": ("free.bets.net", "", None, "allow"),
         "no address": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
