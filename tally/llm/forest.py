@@ -41,8 +41,8 @@ FEW = 16
 NEAREST = 4
 #: Rows of one region that a task holds at a time.
 HELD_ROWS = 20_000
-#: Bounds of a block when the components of a crowded region are compared.
-BLOCK_TEXTS, BLOCK_SHINGLES = 256, 500_000
+#: Bounds of a block when the components in crowded regions are compared.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 500_000
 
 #: Every byte but those of white space is part of a word.
 WORD = np.ones(256, dtype=bool)
@@ -225,25 +225,30 @@ def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(labels, "words", "left").withColumn("label", F.coalesce("label", "words"))
 
 
-def unsettled(orders: DataFrame, opened: DataFrame, labels: DataFrame) -> DataFrame:
-    """region, words and label of the texts in open regions where several components meet.
+def unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """crowd, words and label of the texts in open regions where several components meet.
 
-    ``main`` marks those of the region's largest component.
+    ``members`` holds the texts of each open region. Regions with the same smallest text are one
+    crowd, as those that a group of near copies forms in different orders mostly have. ``main``
+    marks the texts of a crowd's largest component.
     """
-    members = _labelled(orders.select("region", "words").join(opened, "region", "left_semi"), labels)
-    sizes = members.groupBy("region", "label").agg(F.count("*").alias("n"))
-    several = sizes.groupBy("region").agg(F.max_by("label", "n").alias("largest"), F.count("*").alias("labels")).where("labels > 1")
-    return members.join(several, "region").select("region", "words", "label", (F.col("label") == F.col("largest")).alias("main"))
+    members = _labelled(members, labels)
+    mixed = members.groupBy("region").agg(
+        F.min("words").alias("crowd"), F.min("label").alias("low"), F.max("label").alias("high")
+    ).where("low <> high")
+    crowds = members.join(mixed.select("region", "crowd"), "region").select("crowd", "words", "label").distinct()
+    largest = crowds.groupBy("crowd", "label").agg(F.count("*").alias("n")).groupBy("crowd").agg(F.max_by("label", "n").alias("largest"))
+    return crowds.join(largest, "crowd").select("crowd", "words", "label", (F.col("label") == F.col("largest")).alias("main"))
 
 
 def links_between(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components that meet in a region, at least one for every two that are linked.
+    """Links between components that meet in a crowd, at least one for every two that are linked.
 
     Texts are dealt into blocks of bounded size. Each block outside the largest component meets every
-    block of the region in a task; blocks within it never meet.
+    block of the crowd in a task; blocks within it never meet.
     """
     rows = members.join(sets, "words")
-    sizes = rows.groupBy("region").agg(*[
+    sizes = rows.groupBy("crowd").agg(*[
         F.greatest(F.lit(1), F.ceil(F.greatest(
             F.count_if(side) / BLOCK_TEXTS, F.sum(F.when(side, F.octet_length("shingles") / 8)) / BLOCK_SHINGLES
         ))).cast("int").alias(name)
@@ -251,7 +256,7 @@ def links_between(members: DataFrame, sets: DataFrame) -> DataFrame:
     ])
     block = F.when(~F.col("main"), F.pmod(F.xxhash64("words"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("words"), "inner"))
     others = F.sequence(F.lit(0), F.when(F.col("main"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
-    dealt = rows.join(sizes, "region").withColumn("block", block.cast("int")).withColumn("other", F.explode(others))
+    dealt = rows.join(sizes, "crowd").withColumn("block", block.cast("int")).withColumn("other", F.explode(others))
 
     def link(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
@@ -266,8 +271,8 @@ def links_between(members: DataFrame, sets: DataFrame) -> DataFrame:
         )
 
     return dealt.select(
-        "region", "words", "label", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    ).groupBy("region", "low", "high").applyInArrow(link, "a binary, b binary")
+        "crowd", "words", "label", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    ).groupBy("crowd", "low", "high").applyInArrow(link, "a binary, b binary")
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -288,15 +293,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     orders = in_orders(texts)
     found = stored(neighbours(orders), "forest-neighbours")
     pairs = stored(candidates(found), "forest-candidates")
-    compared = pairs.select(F.col("a").alias("words")).union(pairs.select("b")).distinct()
-    links = stored(linked_pairs(pairs, stored(full_sets(docs, texts, compared), "forest-sets")), "forest-links")
+    opened = found.where("region is not null").select("region").distinct()
+    members = stored(orders.select("region", "words").join(opened, "region", "left_semi"), "forest-open-regions")
+    compared = pairs.select(F.col("a").alias("words")).union(pairs.select("b")).union(members.select("words")).distinct()
+    sets = stored(full_sets(docs, texts, compared), "forest-sets")
+    links = stored(linked_pairs(pairs, sets), "forest-links")
     labels = component_labels(links, []).withColumnRenamed("v", "words")
 
-    opened = found.where("region is not null").select("region").distinct()
-    members = stored(unsettled(orders, opened, labels), "forest-unsettled")
-    if not members.isEmpty():
-        sets = stored(full_sets(docs, texts, members.select("words").distinct()), "forest-sets")
-        more = stored(links_between(members, sets), "forest-links")
+    apart = stored(unsettled(members, labels), "forest-unsettled")
+    if not apart.isEmpty():
+        more = stored(links_between(apart, sets), "forest-links")
         labels = component_labels(links.union(more), []).withColumnRenamed("v", "words")
 
     labelled = _labelled(texts.select("words", "doc_id"), labels)

@@ -82,6 +82,6 @@ def test_components_that_meet_in_blocks_are_joined(spark):
     rows = forest.signed(digests)
     sets = forest.full_sets(digests, rows, rows.select("words")).collect()
     members = [(7, r.words, r.words, i == 0) for i, r in enumerate(sets)]
-    table = spark.createDataFrame(members, "region long, words binary, label binary, main boolean")
+    table = spark.createDataFrame(members, "crowd long, words binary, label binary, main boolean")
     links = forest.links_between(table, spark.createDataFrame(sets, "words binary, shingles binary")).collect()
     assert len({frozenset((bytes(r.a), bytes(r.b))) for r in links}) == len(texts) * (len(texts) - 1) // 2
