@@ -43,6 +43,8 @@ NEAREST = 4
 HELD_ROWS = 20_000
 #: Bounds of a block when the components in crowded regions are compared.
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 500_000
+#: Links that one task joins before components are sought over all tasks.
+TASK_LINKS = 1_000_000
 
 #: Every byte but those of white space is part of a word.
 WORD = np.ones(256, dtype=bool)
@@ -221,6 +223,34 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(F.arrow_udf(_linked, "boolean")("one", "two")).select("a", "b")
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of a task's own links, each as links of all its texts to the smallest one."""
+    above: dict[bytes, bytes] = {}
+
+    def top(text: bytes) -> bytes:
+        while above.setdefault(text, text) != text:
+            above[text] = text = above[above[text]]
+        return text
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    if above:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([top(text) for text in above], pa.binary()), pa.array(list(above), pa.binary())], names=["a", "b"]
+        )
+
+
+def components(links: DataFrame) -> DataFrame:
+    """words and label, the smallest text of its component, of every linked text.
+
+    Tasks first shorten the chains among their own links, which saves most of the search's rounds.
+    """
+    stars = stored(links.coalesce(links.count() // TASK_LINKS + 1).mapInArrow(_stars, "a binary, b binary"), "forest-stars")
+    return component_labels(stars, []).withColumnRenamed("v", "words")
+
+
 def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.join(labels, "words", "left").withColumn("label", F.coalesce("label", "words"))
 
@@ -298,12 +328,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     compared = pairs.select(F.col("a").alias("words")).union(pairs.select("b")).union(members.select("words")).distinct()
     sets = stored(full_sets(docs, texts, compared), "forest-sets")
     links = stored(linked_pairs(pairs, sets), "forest-links")
-    labels = component_labels(links, []).withColumnRenamed("v", "words")
+    labels = components(links)
 
     apart = stored(unsettled(members, labels), "forest-unsettled")
     if not apart.isEmpty():
         more = stored(links_between(apart, sets), "forest-links")
-        labels = component_labels(links.union(more), []).withColumnRenamed("v", "words")
+        labels = components(links.union(more))
 
     labelled = _labelled(texts.select("words", "doc_id"), labels)
     names = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
