@@ -7,18 +7,21 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.operators.erp import channel_totals, duplicate_order_keys, erp_orders
+from tally.functions import money_sum, parse_br_money
+from tally.operators.erp import ERP_ORDER_COLUMNS, erp_orders
 from tally.operators.rejects import parse_rejects
-from tally.operators.validity import FAIL, REJECT
-from tally.plans.profiles import profile
+from tally.plans.profiles import PROFILES, profile
 from tally.sinks import buckets
+from tally.sinks.spreadsheets import read_files, write_files
 from tally.sources import exports
+from tally.workspace import run_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +70,9 @@ TOLERANT = "tolerant"
 def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Each marketplace's latest batch folder: the greatest folder name (plain string order)
     among batch folders holding at least one file at any depth."""
-    files = exports.list_files(spark, root).where(F.col("report_date") != "")
-    return files.groupBy("marketplace").agg(F.max("report_date").alias("latest_report_date"))
+    return spark.createDataFrame(
+        exports.batch_folders(spark, root, latest=True), "marketplace string, latest_report_date string"
+    )
 
 
 def batch_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -164,19 +168,25 @@ def scan_settlement(spark: SparkSession, root: str, marketplaces: list[str], *,
 
 # ---------------------------------------------------------------------- batch job
 
+#: Why a batch fails, in the order in which reasons are looked for.
+REASONS = ["no_input", "unreadable_file", "long_record", "bad_encoding", "missing_column", "bad_value"]
+ERP_SIDE, SETTLEMENT_SIDE = "fup", "marketplace"
+BUCKET_SCHEMA = ("report_date string, marketplace string, year int, month_name string, verdict string, "
+                 "output_name string, rows bigint")
+
 
 @dataclass
 class BatchRun:
-    """What a batch run produced."""
+    """What a run of one marketplace's batches produced."""
 
     buckets: DataFrame  # one row per written bucket, with its output name and row count
+    outcomes: DataFrame  # one row per batch: outcome, reason, rows, matched_rows
+    failures: DataFrame  # failed batches: side, reason and the file, line or column at fault
+    statistics: DataFrame  # ERP totals per channel, duplicated keys, entry types, matched rows
     result_folders: dict[str, str]  # report_date -> result folder
-    channel_totals: DataFrame
-    duplicate_keys: DataFrame
     skipped_records: DataFrame  # long ERP records left out (tolerant mode)
     skipped_files: DataFrame  # ERP files without a header (tolerant mode)
     rejected_lines: DataFrame  # fields whose money, date or id text does not parse (tolerant mode)
-    skipped_batches: dict[str, list[str]] | None = None  # failed batch -> what is wrong with it
 
 
 def _lines(recs: DataFrame, headers: dict[str, str]) -> DataFrame:
@@ -190,157 +200,160 @@ def _lines(recs: DataFrame, headers: dict[str, str]) -> DataFrame:
     )
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _check_headers(files: DataFrame, required: set[str], what: str, batches: list[str],
-                   *, fail: bool = True, may_be_empty: bool = False) -> dict[str, list[str]]:
-    """Batches whose files together lack a required column, with the missing columns; fails
-    before any processing unless ``fail`` is off. With ``may_be_empty`` a batch without any
-    readable file passes."""
-    headers = exports.headers(files).where(F.col("kind") == "header")
-    names = headers.select("report_date", F.explode("names").alias("n")).distinct()
-    present: dict[str, set[str]] = {}
-    for r in names.collect():  # header names per batch: bounded by the export layout
-        present.setdefault(r.report_date, set()).add(r.n)
-    lacking = {}
-    for batch in sorted(batches):
-        missing = [] if may_be_empty and batch not in present else sorted(required - present.get(batch, set()))
-        if missing and fail:
-            raise ValueError(f"{what} exports of {batch} lack required columns: {missing}")
-        if missing:
-            log.warning("skipping %s exports of %s: missing columns %s", what, batch, missing)
-            lacking[batch] = missing
-    return lacking
-
-
-def _bad_erp():
-    return (F.col("kind") == "unreadable") | (
-        (F.col("kind") == "record") & (F.col("n_fields") > F.col("header_fields"))
+def side_failures(recs: DataFrame, side: str, marketplace: str, report_dates: list[str], *,
+                  bad_files: bool, bad_values: bool) -> DataFrame:
+    """The first reason for which each batch fails on one side, with a file, line or column at fault.
+
+    Missing input and missing columns always count; unreadable or badly encoded files and overlong
+    records do with ``bad_files``, and text that does not parse with ``bad_values``. A side without any
+    readable file lacks no column.
+    """
+    headers = ERP_HEADERS if side == ERP_SIDE else SETTLEMENT_HEADERS[marketplace]
+    source = "erp" if side == ERP_SIDE else marketplace
+    batches = recs.sparkSession.createDataFrame([(d,) for d in report_dates], "report_date string")
+    without = batches.join(recs.select("report_date").distinct(), "report_date", "left_anti")
+    found = [without.select("report_date", F.lit(0).alias("place"), F.lit(f"no file in {side}").alias("detail"))]
+    if bad_files:
+        place = (
+            F.when(F.col("kind") == "unreadable", 1)
+            .when((F.col("kind") == "record") & (F.col("n_fields") > F.col("header_fields")), 2)
+            .when(F.col("invalid_utf8"), 3)
+        )
+        detail = F.when(F.col("record_no") > 0, F.format_string("%s, record %d", "file_path", "record_no")).otherwise(F.col("file_path"))
+        found.append(recs.select("report_date", place.alias("place"), detail.alias("detail")).where("place is not null"))
+    present = recs.where("kind = 'header'").groupBy("report_date").agg(F.flatten(F.collect_set("names")).alias("names"))
+    required = F.array(*[F.lit(h) for h in headers if h not in OPTIONAL_SETTLEMENT_HEADERS])
+    lacking = present.select("report_date", F.lit(4).alias("place"), F.array_join(F.array_except(required, "names"), ", ").alias("detail"))
+    found.append(lacking.where("detail <> ''"))
+    if bad_values:
+        value = F.format_string("%s, line %d: %s", "source_file", "line_no", "column_name")
+        found.append(parse_rejects(_lines(recs, headers), source).select("report_date", F.lit(5).alias("place"), value.alias("detail")))
+    first = reduce(DataFrame.unionByName, found).groupBy("report_date").agg(F.min(F.struct("place", "detail")).alias("first"))
+    reason = F.get(F.array(*[F.lit(r) for r in REASONS]), F.col("first.place"))
+    return first.select(
+        F.lit(marketplace).alias("marketplace"), "report_date", F.lit(side).alias("side"), reason.alias("reason"), "first.detail"
     )
 
 
-def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates: list[str], *,
-                erp_policy: str = STRICT,
-                output_root: str | None = None, parallel_writes: int = 8,
-                skip_failing_batches: bool = False) -> BatchRun:
-    """Reconcile several batch folders of one marketplace and write each one's results.
-
-    All batches are scanned, prepared and reconciled together (the batch is part of every key);
-    only the final replacement of each batch's result folder is per batch, and those writes read
-    a staged copy of the reconciled rows pruned to their batch.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+def batch_statistics(marketplace: str, orders: DataFrame, ledger_lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Statistics of each batch: marketplace, report_date, statistic, item, rows, total_com_ipi, frete.
 
-    from tally.workspace import run_dir, stored
+    ``channel_total`` and ``duplicate_key`` (order keys on several ERP rows) come from the ERP order
+    table. B2W batches also have their entry types with their records, and the number of matched rows.
+    """
+    def totals(statistic: str, item: str) -> DataFrame:
+        return orders.groupBy("report_date", F.col(item).alias("item")).agg(
+            F.lit(statistic).alias("statistic"), F.count(F.lit(1)).alias("rows"),
+            money_sum(F.col("total_com_ipi")).alias("total_com_ipi"), money_sum(F.col("frete")).alias("frete"),
+        )
 
-    p = profile(marketplace)
-    m = p.name
-    erp_files = exports.taken_files(spark, root, side="fup", marketplaces=[m])
-    mp_files = exports.taken_files(spark, root, side="marketplace", marketplaces=[m])
-    erp_files = erp_files.where(F.col("report_date").isin(*report_dates))
-    mp_files = mp_files.where(F.col("report_date").isin(*report_dates))
-    fail = not skip_failing_batches
-    lacking = _check_headers(
-        erp_files, set(ERP_HEADERS), "ERP", report_dates, fail=fail, may_be_empty=erp_policy == TOLERANT
-    )
-    lacking.update(_check_headers(
-        mp_files, set(SETTLEMENT_HEADERS[m]) - OPTIONAL_SETTLEMENT_HEADERS, f"{m} settlement",
-        report_dates, fail=fail,
-    ))
-    if lacking:
-        # Batches that cannot be bound by name are left out as a whole and reported.
-        report_dates = [d for d in report_dates if d not in lacking]
-        if not report_dates:
-            run = _empty_run(spark)
-            run.skipped_batches = lacking
-            return run
-        erp_files = erp_files.where(F.col("report_date").isin(*report_dates))
-        mp_files = mp_files.where(F.col("report_date").isin(*report_dates))
-
-    # Each side is parsed once and staged as parquet in the shared folder; every later step reads the
-    # staged records.
-    work = run_dir(spark, f"batch-{m}")
-    erp_recs = _stage(exports.records(erp_files, bind=list(ERP_HEADERS)), f"{work}/erp_records")
-    mp_recs = _stage(
-        exports.records(mp_files, bind=list(SETTLEMENT_HEADERS[m])), f"{work}/settlement_records"
+    found = totals("channel_total", "marketplace").unionByName(
+        totals("duplicate_key", "cod_pedido_comprador_num").where(F.col("rows") > 1)
     )
-    skipped_records = exports.long_records(erp_recs).select(
-        "report_date", "file_path", "record_no", "n_fields", "header_fields"
-    )
-    skipped_files = erp_recs.where(F.col("kind") == "unreadable").select("report_date", "file_path")
-    if erp_policy == STRICT:
-        erp_recs = exports.fail_if(
-            erp_recs, _bad_erp(), F.concat(F.lit("bad ERP export "), F.col("file_path"))
+    if marketplace == "b2w":
+        types = ledger_lines.where("lancamento is not null").groupBy("report_date", F.col("lancamento").alias("item")).agg(
+            F.lit("entry_type").alias("statistic"), F.count(F.lit(1)).alias("rows")
         )
-    bad = _bad_erp() | F.coalesce(F.col("invalid_utf8"), F.lit(False))
-    if skip_failing_batches:
-        # A bad settlement export fails its batch, but not the others.
-        for r in mp_recs.where(bad).groupBy("report_date").agg(F.collect_set("file_path").alias("files")).collect():
-            log.warning("skipping batch %s: bad settlement exports %s", r.report_date, r.files)
-            lacking[r.report_date] = [f"bad settlement export {f}" for f in sorted(r.files)]
-        report_dates = [d for d in report_dates if d not in lacking]
-        if not report_dates:
-            run = _empty_run(spark)
-            run.skipped_batches = lacking
-            return run
-        mp_recs, erp_recs = (x.where(F.col("report_date").isin(*report_dates)) for x in (mp_recs, erp_recs))
-    else:
-        mp_recs = exports.fail_if(mp_recs, bad, F.concat(F.lit("bad settlement export "), F.col("file_path")))
+        matched = outcomes.where("outcome = 'written'").select(
+            "report_date", F.lit("").alias("item"), F.lit("matched_rows").alias("statistic"), F.col("matched_rows").alias("rows")
+        )
+        found = found.unionByName(types.unionByName(matched), allowMissingColumns=True)
+    return found.select(
+        F.lit(marketplace).alias("marketplace"), "report_date", "statistic", "item", "rows", "total_com_ipi", "frete"
+    )
+
+
+def output_name(marketplace: str) -> Column:
+    """Name of the output that holds a row, from its batch, month and verdict."""
+    return F.concat_ws("-", "report_date", F.lit(marketplace), "month_name", F.lit("consolidado"), "verdict")
 
-    erp_lines = _lines(erp_recs, ERP_HEADERS)
-    ledger_lines = _lines(mp_recs, SETTLEMENT_HEADERS[m])
-    # The order table feeds the reconciliation and the statistics: computed once, lineage cut.
-    on_error = FAIL if erp_policy == STRICT else REJECT
-    orders = stored(erp_orders(erp_lines, on_error=on_error), "orders")
-    rows = p.reconcile(orders, stored(p.prepare(ledger_lines, on_error=on_error), p.ledger))
 
-    staged_path = f"{work}/reconciled"
+def run_batches(spark: SparkSession, root: str, marketplace: str, report_dates: list[str], *,
+                erp_policy: str = STRICT, output_root: str | None = None, parallel_writes: int = 8,
+                skip_failing_batches: bool = False, spreadsheets: bool = False) -> BatchRun:
+    """Reconcile several batch folders of one marketplace and replace each one's results.
+
+    All batches are scanned, prepared and reconciled together (the batch is part of every key).
+    Results are Parquet buckets, or with ``spreadsheets`` one text file per month and verdict.
+
+    Settlement exports must be readable, in the right encoding and without overlong records; with the
+    strict policy all of it holds for both sides, and every money, number, date and id text must
+    parse. A batch that fails stops the job before anything is written, or with
+    ``skip_failing_batches`` only itself. Its earlier results stay as they are.
+    """
+    p = profile(marketplace)
+    m, strict = p.name, erp_policy == STRICT
+    in_batches = F.col("report_date").isin(*report_dates)
+    erp_recs = stored(exports.records(
+        exports.taken_files(spark, root, side=ERP_SIDE, marketplaces=[m]).where(in_batches), bind=list(ERP_HEADERS)
+    ), "erp-records")
+    mp_recs = stored(exports.records(
+        exports.taken_files(spark, root, side=SETTLEMENT_SIDE, marketplaces=[m]).where(in_batches), bind=list(SETTLEMENT_HEADERS[m])
+    ), "settlement-records")
+
+    failures = stored(
+        side_failures(erp_recs, ERP_SIDE, m, report_dates, bad_files=strict, bad_values=strict).unionByName(
+            side_failures(mp_recs, SETTLEMENT_SIDE, m, report_dates, bad_files=True, bad_values=strict)
+        ), "failed-batches")
+    failed = failures.collect()  # at most one row per batch and side
+    for r in failed:
+        log.warning("batch %s of %s fails: %s (%s)", r.report_date, m, r.reason, r.detail)
+    if failed and not skip_failing_batches:
+        r = min(failed, key=lambda r: REASONS.index(r.reason))
+        raise ValueError(f"batch {r.report_date} of {m} fails: {r.reason} ({r.detail})")
+    bad_erp = [r.report_date for r in failed if r.side == ERP_SIDE]
+    good = sorted(set(report_dates) - {r.report_date for r in failed})
+
+    erp_lines = _lines(erp_recs, ERP_HEADERS).where(~F.col("report_date").isin(*bad_erp))
+    ledger_lines = _lines(mp_recs, SETTLEMENT_HEADERS[m]).where(F.col("report_date").isin(*good))
+    orders = stored(erp_orders(erp_lines), "orders")
+    rows = p.reconcile(orders.where(F.col("report_date").isin(*good)), stored(p.prepare(ledger_lines), p.ledger))
+    staged_path = run_dir(spark, f"reconciled-{m}")
     rows.write.partitionBy("report_date").parquet(staged_path)
     staged = spark.read.schema(rows.schema).parquet(staged_path)
 
     out = (output_root or root).rstrip("/")
-    folders = {d: f"{out}/reports/{m}/{d}/resultado" for d in report_dates}
-
-    def write(batch: str) -> str:
-        return buckets.replace_batch_results(staged.where(F.col("report_date") == batch), folders[batch])
-
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        written = dict(zip(report_dates, pool.map(write, report_dates), strict=True))
-
-    schema = buckets.schema_with(rows.drop("report_date"), buckets.BUCKET_TYPES[1:])
-    counted = [
-        buckets.bucket_counts(spark, written[d], schema, ["year", "month_name", "verdict"])
-        .select(F.lit(d).alias("report_date"), "*")
-        for d in report_dates
-    ]
-    name = F.concat_ws("-", "report_date", F.lit(m), "month_name", F.lit("consolidado"), "verdict")
-    result = reduce(DataFrame.unionByName, counted).select(
-        "report_date", F.lit(m).alias("marketplace"), "year", "month_name", "verdict",
-        name.alias("output_name"), "rows",
+    folders = {d: f"{out}/reports/{m}/{d}/resultado" for d in good}
+    bucketed = buckets.with_buckets(staged)
+    if spreadsheets:
+        folder = F.concat(F.lit(f"reports/{m}/"), F.col("report_date"), F.lit("/resultado"))
+        write_files(bucketed, out, folder, F.concat(output_name(m), F.lit(".csv")), rows.columns)
+    else:
+        # Each batch folder is its own write; they share the cluster as separate jobs.
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            list(pool.map(
+                lambda d: buckets.replace_batch_results(staged.where(F.col("report_date") == d), folders[d]), good
+            ))
+
+    keys = ["report_date", "year", "month_name", "verdict"]
+    counted = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).withColumn("marketplace", F.lit(m))
+    written = counted.withColumn("output_name", output_name(m)).select(
+        "report_date", "marketplace", "year", "month_name", "verdict", "output_name", "rows"
     )
-    rejected = parse_rejects(erp_lines, "erp").unionByName(parse_rejects(ledger_lines, m))
-    totals = channel_totals(orders)
-    dups = duplicate_order_keys(orders)
-    for r in totals.orderBy("report_date", "marketplace").collect():  # one row per batch and channel
-        log.info("ERP totals %s %s: goods %s freight %s", r.report_date, r.marketplace, r.total_com_ipi, r.frete)
-    for r in dups.groupBy("report_date").count().collect():
+    outcomes = stored(_outcomes(spark, m, report_dates, failures, staged), "batch-outcomes")
+    statistics = stored(batch_statistics(m, orders, ledger_lines, outcomes), "batch-statistics")
+    for r in statistics.where("statistic <> 'duplicate_key'").toLocalIterator():  # channels and entry types
+        log.info("%s %s %s %s: %s rows, goods %s, freight %s", *r)
+    for r in statistics.where("statistic = 'duplicate_key'").groupBy("report_date").count().collect():
         log.info("duplicated ERP order keys in %s: %d", r.report_date, r["count"])
-    return BatchRun(result, folders, totals, dups, skipped_records, skipped_files, rejected, lacking)
+    skipped = exports.long_records(erp_recs).select("report_date", "file_path", "record_no", "n_fields", "header_fields")
+    rejected = parse_rejects(erp_lines, "erp").unionByName(parse_rejects(ledger_lines, m))
+    return BatchRun(
+        written, outcomes, failures, statistics, folders, skipped,
+        erp_recs.where(F.col("kind") == "unreadable").select("report_date", "file_path"), rejected,
+    )
 
 
-def _empty_run(spark: SparkSession) -> BatchRun:
-    buckets_schema = ("report_date string, marketplace string, year int, month_name string, "
-                      "verdict string, output_name string, rows bigint")
-    empty = spark.createDataFrame([], buckets_schema)
-    return BatchRun(
-        empty, {}, spark.createDataFrame([], "report_date string, marketplace string"),
-        spark.createDataFrame([], "report_date string, cod_pedido_comprador_num string, rows bigint"),
-        spark.createDataFrame([], "report_date string, file_path string, record_no int, n_fields int, header_fields int"),
-        spark.createDataFrame([], "report_date string, file_path string"),
-        spark.createDataFrame([], "report_date string, source_file string, line_no int"),
+def _outcomes(spark: SparkSession, marketplace: str, report_dates: list[str], failures: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per batch: whether it was written, else the first reason, and its rows."""
+    place = F.array_position(F.array(*[F.lit(r) for r in REASONS]), F.col("reason"))
+    first = failures.groupBy("report_date").agg(F.min_by("reason", place).alias("reason"))
+    counts = rows.groupBy("report_date").agg(F.count(F.lit(1)).alias("rows"), F.count_if("total_igual").alias("matched_rows"))
+    batches = spark.createDataFrame([(d,) for d in report_dates], "report_date string")
+    return batches.join(first, "report_date", "left").join(counts, "report_date", "left").select(
+        F.lit(marketplace).alias("marketplace"), "report_date",
+        F.when(F.col("reason").isNull(), "written").otherwise("failed").alias("outcome"), "reason",
+        F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("matched_rows", F.lit(0)).alias("matched_rows"),
     )
 
 
@@ -349,59 +362,80 @@ def run_batch(spark: SparkSession, root: str, marketplace: str, report_date: str
     """Reconcile one batch folder; without a date the marketplace's latest batch is taken.
 
     The marketplace is checked before anything is read. Results go to
-    ``<output_root or root>/reports/<m>/<date>/resultado``, replacing that folder's last run.
+    ``<output_root or root>/reports/<m>/<date>/resultado`` and replace what that folder held. A batch
+    that fails raises an error with the reason and the file at fault.
     """
     m = profile(marketplace).name
     if not report_date:
-        latest = latest_batch(spark, root).where(F.col("marketplace") == m).collect()
-        if not latest:
+        report_date = dict(exports.batch_folders(spark, root, latest=True)).get(m)
+        if not report_date:
             raise ValueError(f"no batch folder for {m} under {root}/reports")
-        report_date = latest[0].latest_report_date
-    if not exports._glob(spark, f"{root.rstrip('/')}/reports/{m}/{report_date}/fup/*.csv"):
-        raise ValueError(f"no ERP export in {root}/reports/{m}/{report_date}/fup")
-    if not exports._glob(spark, f"{root.rstrip('/')}/reports/{m}/{report_date}/marketplace/*.csv"):
-        raise ValueError(f"no settlement export in {root}/reports/{m}/{report_date}/marketplace")
     return run_batches(spark, root, m, [report_date], **options)
 
 
-def batch_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """(marketplace, report_date) of every batch folder with a CSV on both sides, even an empty one.
+def run_all_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT, output_root: str | None = None,
+                    spreadsheets: bool = False) -> dict[str, BatchRun]:
+    """Run the batch job on every batch folder that holds a file, per marketplace.
 
-    Folder names come from file-system metadata (a glob), not from reading any file.
+    A batch that fails stops no other and is listed with its reason in ``failures``.
     """
-    sides: dict[tuple[str, str], set[str]] = {}
-    for path, _ in exports._glob(spark, f"{root.rstrip('/')}/reports/*/*/*/*.csv"):
-        m, d, side = path.rsplit("/", 4)[-4:-1]
-        if side in ("fup", "marketplace"):
-            sides.setdefault((m, d), set()).add(side)
-    return sorted(k for k, v in sides.items() if len(v) == 2)
-
-
-def run_all_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
-                    output_root: str | None = None) -> dict[str, BatchRun]:
-    """Run the batch job on every batch folder with exports on both sides, per marketplace.
-
-    A batch that fails, through missing columns or a bad settlement export, is left out, logged and
-    listed with its reason in ``skipped_batches``; :func:`run_batch` on that folder fails instead.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
     per_marketplace: dict[str, list[str]] = {}
-    for m, d in batch_folders(spark, root):
-        per_marketplace.setdefault(m, []).append(d)
+    for m, d in exports.batch_folders(spark, root):
+        if m in PROFILES:
+            per_marketplace.setdefault(m, []).append(d)
 
     def run(item):
         m, dates = item
         return m, run_batches(spark, root, m, dates, erp_policy=policy, output_root=output_root,
-                              skip_failing_batches=True)
+                              skip_failing_batches=True, spreadsheets=spreadsheets)
 
     # Marketplaces are independent; their jobs share the cluster concurrently.
     with ThreadPoolExecutor(max_workers=len(per_marketplace) or 1) as pool:
         return dict(pool.map(run, sorted(per_marketplace.items())))
 
 
-def reconcile_batches(spark: SparkSession, root: str, *, policy: str = TOLERANT,
-                      output_root: str | None = None) -> DataFrame:
-    """The buckets that :func:`run_all_batches` writes."""
-    runs = run_all_batches(spark, root, policy=policy, output_root=output_root).values()
-    return reduce(DataFrame.unionByName, [run.buckets for run in runs], _empty_run(spark).buckets)
+def _of_all(spark: SparkSession, runs: dict[str, BatchRun], table: str, schema: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [getattr(run, table) for run in runs.values()], spark.createDataFrame([], schema))
+
+
+def reconcile_batches(spark: SparkSession, root: str, *, output_root: str | None = None) -> DataFrame:
+    """The buckets that a tolerant run of all batch folders writes."""
+    return _of_all(spark, run_all_batches(spark, root, output_root=output_root), "buckets", BUCKET_SCHEMA)
+
+
+def strict_outcomes(spark: SparkSession, root: str, *, output_root: str | None = None) -> DataFrame:
+    """How a strict run of every batch folder ends: written or failed, why, and with how many rows."""
+    schema = "marketplace string, report_date string, outcome string, reason string, rows bigint, matched_rows bigint"
+    return _of_all(spark, run_all_batches(spark, root, policy=STRICT, output_root=output_root), "outcomes", schema)
+
+
+def job_statistics(spark: SparkSession, root: str, *, output_root: str | None = None) -> DataFrame:
+    """The statistics of a tolerant run of all batch folders."""
+    schema = ("marketplace string, report_date string, statistic string, item string, rows bigint, "
+              "total_com_ipi decimal(18,2), frete decimal(18,2)")
+    return _of_all(spark, run_all_batches(spark, root, output_root=output_root), "statistics", schema)
+
+
+def result_spreadsheets(spark: SparkSession, root: str, *, output_root: str | None = None) -> DataFrame:
+    """Results of a tolerant run as text files for spreadsheets: one row per file, read back from it."""
+    run_all_batches(spark, root, output_root=output_root, spreadsheets=True)
+    out = (output_root or root).rstrip("/")
+    schema = ("marketplace string, report_date string, month_name string, verdict string, output_name string, "
+              "rows bigint, erp_total decimal(18,2)")
+    found = spark.createDataFrame([], schema)
+    for m in PROFILES:
+        files = f"{out}/reports/{m}/*/resultado/*.csv"
+        if not exports._glob(spark, files):
+            continue
+        records = read_files(spark, files, [*ERP_ORDER_COLUMNS])
+        name = r"^(.*)-" + m + r"-([^-]+)-consolidado-([^-]+)$"
+        found = found.unionByName(
+            records.groupBy(F.col("file").alias("output_name")).agg(
+                F.count(F.lit(1)).alias("rows"), money_sum(parse_br_money(F.col("total_filial_fup"))).alias("erp_total")
+            ).select(
+                F.lit(m).alias("marketplace"),
+                *[F.regexp_extract("output_name", name, i).alias(c) for i, c in enumerate(("report_date", "month_name", "verdict"), start=1)],
+                "output_name", "rows", "erp_total",
+            )
+        )
+    return found

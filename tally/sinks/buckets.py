@@ -8,7 +8,6 @@ opening date (settlement-only rows) go to year 0, month ``ERRO``.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +40,9 @@ BUCKET_TYPES = [
 ]
 
 
-def write_buckets(rows: DataFrame, path: str, partition_by: list[str], *, mode: str = "errorifexists") -> None:
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
+def write_buckets(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """One folder per bucket. Small buckets get one file; adaptive execution splits large ones."""
+    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -70,24 +70,39 @@ def write_by_verdict(rows: DataFrame, path: str) -> list[str]:
     return keys
 
 
+def swap_in(spark: SparkSession, new: str, folder: str) -> None:
+    """Make the finished folder ``new`` the content of ``folder``.
+
+    What ``folder`` held before, whoever wrote it, moves to a folder of its own in ``anteriores``
+    beside it. A run that stops between the two moves leaves no ``folder``, and the next run fills it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = path(folder)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        earlier = path(target.getParent(), f"anteriores/{uuid.uuid4().hex}")
+        fs.mkdirs(earlier.getParent())
+        _move(fs, target, earlier)
+    _move(fs, path(new), target)
+
+
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def replace_batch_results(rows: DataFrame, result_folder: str) -> str:
-    """Write one batch's buckets as the newest run of its result folder; returns the run's folder.
+    """Write one batch's buckets and make them the only content of its result folder.
 
-    Every run gets a folder of its own, named by its time, and counts once it is complete. Readers
-    take the newest complete one (:func:`current_results`), so they never see buckets of an earlier
-    or a failed run, and nothing that was there before is removed.
+    They are written beside the folder and swapped in once complete, so a failed run changes nothing.
     """
-    moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    run = f"{result_folder}/run-{moment}-{uuid.uuid4().hex[:8]}"
-    with_buckets(rows).drop("report_date").write.partitionBy("year", "month_name", "verdict").parquet(run)
-    return run
-
-
-def current_results(spark: SparkSession, result_folder: str) -> str:
-    """Folder of the newest complete run of a batch."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{result_folder}/run-*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    runs = sorted(str(f.getPath().getParent().toString()) for f in found)
-    if not runs:
-        raise ValueError(f"{result_folder} holds no complete run")
-    return runs[-1]
+    spark, new = rows.sparkSession, f"{result_folder.rstrip('/')}-{uuid.uuid4().hex}"
+    keys = ["year", "month_name", "verdict"]
+    try:
+        write_buckets(with_buckets(rows).drop("report_date"), new, keys)
+    except Exception:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+        raise
+    swap_in(spark, new, result_folder)
+    return result_folder

@@ -40,9 +40,15 @@ def as_report_text(rows: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def read_text_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str]) -> DataFrame:
-    """Read an export back so that empty text, written as ``""``, differs from null."""
+def read_text_csv(
+    spark: SparkSession, path: str, schema: T.StructType, options: dict[str, str], *about: F.Column
+) -> DataFrame:
+    """Read an export back so that empty text, written as ``""``, differs from null.
+
+    ``about`` adds columns such as the name of the file.
+    """
     read = spark.read.options(**options).options(multiLine="true", emptyValue=EMPTY).schema(schema).csv(path)
+    read = read.select("*", *about)
     text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return read.withColumns({c: F.when(F.col(c) != EMPTY, F.col(c)).when(F.col(c) == EMPTY, F.lit("")) for c in text})
 

@@ -3,6 +3,7 @@ batch job. Every file here is made up for the test."""
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -138,6 +139,7 @@ def test_batch_job_writes_buckets_and_replaces(spark, root, tmp_path):
     # A rerun replaces the batch's folder: nothing of the first run is left.
     again = B.run_batch(spark, root, "b2w", "2020-03-16", erp_policy=B.TOLERANT, output_root=out)
     assert sorted(tuple(r) for r in again.buckets.collect()) == sorted(tuple(r) for r in run.buckets.collect())
+    assert spark.read.option("recursiveFileLookup", True).parquet(again.result_folders["2020-03-16"]).count() == 4
     with pytest.raises(Exception):
         B.run_batch(spark, root, "b2w", "2020-03-16", output_root=out).buckets.collect()  # strict
 
@@ -151,7 +153,7 @@ def test_command_line_runs_a_batch(spark, root, tmp_path):
     from tally.__main__ import main
 
     assert main([root, "b2w", "2020-03-16", "--tolerant", "--output-root", str(tmp_path)]) == 0
-    assert list((tmp_path / "reports/b2w/2020-03-16/resultado").glob("run-*/_SUCCESS"))
+    assert (tmp_path / "reports/b2w/2020-03-16/resultado/_SUCCESS").exists()
 
 
 def test_all_folders_skip_a_batch_missing_columns(spark, tmp_path):
@@ -167,7 +169,7 @@ def test_all_folders_skip_a_batch_missing_columns(spark, tmp_path):
     assert {(r.report_date, r.verdict, r.rows) for r in rows} == {("2020-01-16", "IGUAL", 1)}
     run = B.run_batches(spark, root, "colombo", ["2020-01-01", "2020-01-16"],
                         output_root=str(tmp_path / "out3"), skip_failing_batches=True)
-    assert run.skipped_batches == {"2020-01-01": ["Parcelas total"]}
+    assert [tuple(r)[1:] for r in run.failures.collect()] == [("2020-01-01", "marketplace", "missing_column", "Parcelas total")]
     with pytest.raises(ValueError):
         B.run_batch(spark, root, "colombo", "2020-01-01", output_root=str(tmp_path / "out2"))
 
@@ -185,7 +187,7 @@ def test_a_bad_settlement_export_fails_only_its_batch(spark, tmp_path):
     _write(str(tmp_path), "reports/colombo/2020-01-01/marketplace/n.csv", (sale + "8;2;01/01/2020;1;Comissão;1.00\r\n").encode("latin-1"))
     run = B.run_all_batches(spark, str(tmp_path), output_root=str(tmp_path / "out"))["colombo"]
     assert [r.report_date for r in run.buckets.collect()] == ["2020-01-16"]
-    assert list(run.skipped_batches) == ["2020-01-01"]
+    assert [tuple(r)[1:4] for r in run.failures.collect()] == [("2020-01-01", "marketplace", "bad_encoding")]
 
 
 def test_empty_erp_exports_leave_the_settlements(spark, tmp_path):
@@ -219,3 +221,94 @@ def test_records_keep_long_fields_and_line_breaks(spark, tmp_path):
         (3, "COLOMBO-3", "3", "01/01/2020", "5,00", "6,00"),
     ]
     assert [(r.record_no, r.fields) for r in B.bad_line_policy(spark, str(tmp_path)).collect()] == [(2, 6)]
+
+
+def test_lines_of_separators_are_records_whatever_else_is_read(spark, tmp_path):
+    text = ERP_HEADER + "COLOMBO-1;1;01/01/2020;5,00;0,00\r\n;;;;\r\n  \r\n;;;;;;\r\nCOLOMBO-2;2;01/01/2020;5,00;0,00\r\n"
+    _write(str(tmp_path), "reports/colombo/2020-01-01/fup/a.csv", text.encode("latin-1"))
+    for wider in (False, True):
+        if wider:
+            _write(str(tmp_path), "reports/colombo/2020-01-01/fup/b.csv", (ERP_HEADER[:-2] + ";A;B\r\n").encode("latin-1"))
+        counts = {r.file_path[-5:]: r.data_records for r in B.batch_scan(spark, str(tmp_path)).collect()}
+        assert counts["a.csv"] == 4
+        rows = B.scan_erp(spark, str(tmp_path), policy=B.TOLERANT).orderBy("record_no").collect()
+        assert [(r.record_no, r.cod_pedido_comprador) for r in rows] == [(1, "COLOMBO-1"), (2, None), (4, "COLOMBO-2")]
+        assert [(r.record_no, r.fields) for r in B.bad_line_policy(spark, str(tmp_path)).collect()] == [(3, 7)]
+
+
+COLOMBO_ERP = ERP_HEADER + "COLOMBO-1;1;01/01/2020;10,00;0,00\r\nCOLOMBO-1;2;01/01/2020;4,00;1,00\r\n"
+COLOMBO_SALE = COLOMBO_HEADER + "9;1;01/01/2020;1;Venda Marketplace;10.00\r\n"
+
+
+def test_strict_runs_name_the_first_reason_of_each_failed_batch(spark, tmp_path):
+    batches = {
+        "written": (COLOMBO_ERP, COLOMBO_SALE),
+        "no_input": (None, COLOMBO_SALE),
+        "unreadable_file": (" \r\n", COLOMBO_SALE),
+        "long_record": (COLOMBO_ERP + "COLOMBO-9;;x;;;;\r\n", COLOMBO_SALE),
+        "bad_encoding": (COLOMBO_ERP, (COLOMBO_SALE, "latin-1")),
+        "missing_column": (COLOMBO_ERP.replace("Frete", "Envio"), COLOMBO_SALE),
+        # The record has no invoice and takes no part, but its text counts.
+        "bad_value": (COLOMBO_ERP + "COLOMBO-9;;01/01/2020;R$ 1,00;\r\n", COLOMBO_SALE),
+    }
+    for i, (erp, sale) in enumerate(batches.values()):
+        if erp:
+            _write(str(tmp_path), f"reports/colombo/{i}/fup/a.csv", erp.encode("latin-1"))
+        sale, encoding = sale if isinstance(sale, tuple) else (sale, "utf-8")
+        _write(str(tmp_path), f"reports/colombo/{i}/marketplace/m.csv", sale.encode(encoding))
+        _write(str(tmp_path), f"out/reports/colombo/{i}/resultado/old.txt", b"earlier")
+    rows = B.strict_outcomes(spark, str(tmp_path), output_root=str(tmp_path / "out")).collect()
+    assert {r.report_date: (r.outcome, r.reason, r.rows, r.matched_rows) for r in rows} == {
+        "0": ("written", None, 2, 1), **{str(i): ("failed", reason, 0, 0) for i, reason in enumerate(batches) if i}
+    }
+    left = [(tmp_path / f"out/reports/colombo/{i}/resultado/old.txt").exists() for i in range(len(batches))]
+    assert left == [False] + [True] * (len(batches) - 1)
+    with pytest.raises(ValueError, match="long_record.*fup/a.csv, record 3"):
+        B.run_batch(spark, str(tmp_path), "colombo", "3")
+
+
+def test_batch_statistics(spark, root, tmp_path):
+    _write(str(tmp_path), "reports/colombo/2020-01-01/fup/a.csv", COLOMBO_ERP.encode("latin-1"))
+    money = lambda r: None if r.total_com_ipi is None else (float(r.total_com_ipi), float(r.frete))
+    found = {(r.statistic, r.item): (r.rows, money(r)) for r in B.job_statistics(spark, str(tmp_path)).collect()}
+    assert found == {("channel_total", "COLOMBO"): (2, (14.0, 1.0)), ("duplicate_key", "1"): (2, (14.0, 1.0))}
+    run = B.run_batch(spark, root, "b2w", "2020-03-16", erp_policy=B.TOLERANT, output_root=str(tmp_path))
+    found = {(r.statistic, r.item): r.rows for r in run.statistics.collect() if r.total_com_ipi is None}
+    assert found == {("entry_type", "Venda Marketplace"): 3, ("matched_rows", ""): 2}
+
+
+def test_spreadsheets_hold_every_row_and_replace_the_folder(spark, tmp_path):
+    odd = '"COLOMBO-1; ""x""\r\n"'
+    erp = COLOMBO_ERP + f"{odd};3;01/01/2021;1.000,00;1,50\r\n" + "COLOMBO-7;\" a\nb \";02/02/2020;-3,00;\r\n"
+    _write(str(tmp_path), "reports/colombo/2020-01-01/fup/a.csv", erp.encode("latin-1"))
+    _write(str(tmp_path), "reports/colombo/2020-01-01/marketplace/m.csv", COLOMBO_SALE.encode("utf-8"))
+    folder = tmp_path / "reports/colombo/2020-01-01/resultado"
+    _write(str(folder), "old/part.parquet", b"earlier")
+    for _ in range(2):
+        rows = B.result_spreadsheets(spark, str(tmp_path)).collect()
+        name = "2020-01-01-colombo-{}-consolidado-{}"
+        assert {(r.output_name, r.rows, float(r.erp_total)) for r in rows} == {
+            (name.format("JANEIRO", "IGUAL"), 1, 10.0), (name.format("JANEIRO", "DIFERENTE"), 2, 1006.5),
+            (name.format("FEVEREIRO", "DIFERENTE"), 1, -3.0),
+        }
+        assert sorted(f.name for f in folder.iterdir()) == sorted(r.output_name + ".csv" for r in rows)
+    with open(folder / (name.format("FEVEREIRO", "DIFERENTE") + ".csv"), newline="", encoding="utf-8") as file:
+        header, record = csv.reader(file, delimiter=";")
+    found = dict(zip(header, record, strict=True))
+    assert (found["nota_fiscal"], found["total_com_ipi"], found["dt_abertura"]) == (" a\nb ", "-3,00", "02/02/2020")
+
+
+def test_a_failed_spreadsheet_run_changes_nothing(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tally.sinks.spreadsheets import write_files
+
+    write = lambda rows: write_files(rows, str(tmp_path), F.lit("a/resultado"), F.concat("name", F.lit(".csv")), ["x"])
+    good = spark.createDataFrame([("one", "1"), ("two", "2")], "name string, x string")
+    write(good)
+    before = {f: f.read_text() for f in tmp_path.rglob("*") if f.is_file()}
+    with pytest.raises(Exception):
+        write(good.withColumn("x", F.when(F.col("name") == "two", F.raise_error(F.lit("stop"))).otherwise(F.lit("new"))))
+    assert {f: f.read_text() for f in tmp_path.rglob("*") if f.is_file()} == before
+    write(good.where("name = 'one'"))
+    assert [f.name for f in (tmp_path / "a/resultado").iterdir()] == ["one.csv"]

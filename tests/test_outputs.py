@@ -75,19 +75,18 @@ def test_exports_keep_empty_text_null_and_line_breaks(spark, tmp_path):
     assert [tuple(r) for r in got] == rows
 
 
-def test_a_failed_run_leaves_the_last_results_current(spark, tmp_path):
+def test_a_failed_run_leaves_the_last_results_and_the_next_replaces_them(spark, tmp_path):
     from datetime import date
 
-    from tally.sinks.buckets import current_results, replace_batch_results
-
+    folder = tmp_path / "resultado"
     rows = spark.createDataFrame([("2020-01-01", date(2020, 1, 2), True)], "report_date string, dt_abertura date, total_igual boolean")
-    first = replace_batch_results(rows, str(tmp_path / "resultado"))
+    buckets.replace_batch_results(rows.union(rows), str(folder))
     broken = rows.selectExpr("report_date", "dt_abertura", "cast(raise_error('stop') as boolean) as total_igual")
     with pytest.raises(Exception):
-        replace_batch_results(broken, str(tmp_path / "resultado"))
-    assert current_results(spark, str(tmp_path / "resultado")).endswith(first.rsplit("/", 1)[1])
-    second = replace_batch_results(rows, str(tmp_path / "resultado"))
-    assert current_results(spark, str(tmp_path / "resultado")).endswith(second.rsplit("/", 1)[1])
+        buckets.replace_batch_results(broken, str(folder))
+    assert [f.name for f in tmp_path.iterdir()] == ["resultado"] and spark.read.parquet(str(folder)).count() == 2
+    buckets.replace_batch_results(rows, str(folder))
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(folder)).count() == 1
 
 
 def test_ranks_hold_without_a_shared_shuffle(spark):
