@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.texts import ROW_KEY, documents, id_and_text, rows_with_ids, word_slices
+from tally.llm.texts import documents, id_and_text, word_slices
+from tally.workspace import stored
 
 WINDOW = 13
 #: Bytes of item text that one pass over the documents looks for.
@@ -118,7 +119,7 @@ def word_counts(docs: DataFrame, index: ItemWindows) -> np.ndarray:
     return counts
 
 
-def _hits(docs: DataFrame, index: ItemWindows) -> DataFrame:
+def _hits(docs: DataFrame, index: ItemWindows, text_col: str = "text", into: str = "found") -> DataFrame:
     """``docs`` with the word runs that lie in windows of the items, and these items."""
 
     @F.arrow_udf("struct<n_words: long, runs: array<struct<start: long, end: long>>, items: array<string>>")
@@ -147,7 +148,7 @@ def _hits(docs: DataFrame, index: ItemWindows) -> DataFrame:
             names=["n_words", "runs", "items"],
         )
 
-    return docs.withColumn("found", find("text"))
+    return docs.withColumn(into, find(F.col(f"`{text_col}`")))
 
 
 def _covered(runs: Column) -> Column:
@@ -163,6 +164,10 @@ def _covered(runs: Column) -> Column:
     )
 
 
+def _is_contaminated(n_words: Column, n_hit: Column) -> Column:
+    return (n_hit > 0) & (20 * n_hit >= n_words)
+
+
 def contaminated_documents(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_id_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES,
@@ -196,14 +201,27 @@ def contaminated_documents(
     return found.select("doc_id", "n_words", _covered(F.col("runs")).alias("n_hit"), ids.alias("ids")).select(
         "doc_id", "n_words", "n_hit", F.size("ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("ids", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        _is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
     )
 
 
-def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns."""
-    clean = contaminated_documents(docs, items, id_col, text_col).where("not contaminated")
-    return rows_with_ids(docs, clean.select("doc_id"), id_col).drop(ROW_KEY)
+def clean_documents(
+    docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns.
+
+    Each row is judged by its own text where it stands, so ids may be missing or repeat.
+    """
+    rows, hits = docs, []
+    for index in item_blocks(items, block_bytes, item_id_col, item_text_col):
+        if hits:
+            rows = stored(rows, "benchmark-hits")  # so that no worker holds more than one block
+        index.file_under(word_counts(docs.select(F.col(f"`{text_col}`").alias("text")), index))
+        hits.append(f"_benchmark_hits_{len(hits)}")
+        rows = _hits(rows, index, text_col, hits[-1])
+    n_hit = _covered(F.flatten(F.array(*[F.col(f"{h}.runs") for h in hits])))
+    return rows.where(~_is_contaminated(F.col(f"{hits[0]}.n_words"), n_hit)).drop(*hits)
 
 
 def contaminated_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:

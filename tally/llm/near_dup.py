@@ -94,20 +94,20 @@ def sketches(docs: DataFrame, values: int = BANDS * BAND_VALUES, size: int = SHI
 
 
 def banded(texts: DataFrame, bands: int = BANDS, width: int = BAND_VALUES) -> DataFrame:
-    """One row per text and band: doc_id, band, bucket, and the bucket's texts and shingles."""
+    """One row per text and band: text_id, band, bucket, and the bucket's texts and shingles."""
     keys = F.array(*[
         F.xxhash64(F.lit(b), F.substring("signature", 4 * width * b + 1, 4 * width)) for b in range(bands)
     ])
-    rows = texts.select("doc_id", "n_shingles", F.posexplode(keys).alias("band", "bucket"))
+    rows = texts.select("text_id", "n_shingles", F.posexplode(keys).alias("band", "bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
     return rows.drop("n_shingles").join(sizes.where("texts > 1"), "bucket")
 
 
 def candidate_pairs(buckets: DataFrame) -> DataFrame:
     """Pairs a < b of texts that meet in a small bucket, with the first band where they do."""
-    small = buckets.where(F.col("texts") <= SMALL_BUCKET).select("bucket", "band", "doc_id")
-    other = small.select("bucket", F.col("doc_id").alias("b"))
-    pairs = small.withColumnRenamed("doc_id", "a").join(other, "bucket").where("a < b")
+    small = buckets.where(F.col("texts") <= SMALL_BUCKET).select("bucket", "band", "text_id")
+    other = small.select("bucket", F.col("text_id").alias("b"))
+    pairs = small.withColumnRenamed("text_id", "a").join(other, "bucket").where("a < b")
     return pairs.groupBy("a", "b").agg(F.min("band").alias("band"))
 
 
@@ -153,24 +153,31 @@ def pruned_pairs(pairs: DataFrame, texts: DataFrame, least: list[int]) -> DataFr
             left = surviving(one, two, batch.column("band").to_numpy(), least)
             yield batch.select(["a", "b"]).take(pa.array(left))
 
-    one = texts.select(F.col("doc_id").alias("a"), F.col("signature").alias("one"))
-    two = texts.select(F.col("doc_id").alias("b"), F.col("signature").alias("two"))
+    one = texts.select(F.col("text_id").alias("a"), F.col("signature").alias("one"))
+    two = texts.select(F.col("text_id").alias("b"), F.col("signature").alias("two"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "band", "one", "two").mapInArrow(prune, "a long, b long")
 
 
-def full_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """doc_id and its whole shingle set, as sorted 64-bit hashes."""
+def full_sets(docs: DataFrame, texts: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """text_id and the whole shingle set, as sorted 64-bit hashes, of the ``wanted`` texts.
+
+    ``texts`` tells the smallest id of each text's documents. Documents with these ids are read, and
+    told apart by their words, since ids may be missing or repeat.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in word_slices(batch.column("text")):
+                hashes, bounds = part.hashes(), part.bounds
                 row, value = shingle_sets(part, size)
                 ends = np.searchsorted(row, np.arange(part.texts + 1))
                 sets = [np.unique(value[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                ids = batch.column("doc_id").slice(part.first, part.texts)
-                yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+                words = [_digest(hashes[a:b]) if a < b else None for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(sets, pa.binary())], names=["words", "shingles"])
 
-    return docs.mapInArrow(collect, "doc_id long, shingles binary")
+    named = texts.join(wanted, "text_id", "left_semi").select("text_id", "words", "doc_id")
+    found = rows_with_ids(docs, named.select("doc_id"), "doc_id").select("text").mapInArrow(collect, "words binary, shingles binary")
+    return found.join(named.select("words", "text_id"), "words").dropDuplicates(["text_id"]).select("text_id", "shingles")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -185,8 +192,8 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARI
             found.append(both / (len(a) + len(b) - both))
         return pa.array(found, pa.float64())
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("two"))
+    one = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("one"))
+    two = sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("two"))
     found = pairs.join(one, "a").join(two, "b").select("a", "b", jaccard("one", "two").alias("similarity"))
     return found.where(F.col("similarity") >= similarity)
 
@@ -209,7 +216,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def bucket_links(buckets: DataFrame, texts: DataFrame, sets: DataFrame, similarity: float, least: list[int]) -> DataFrame:
-    """Links within large buckets, summed up: doc_id, others (linked rows), root (a connected text).
+    """Links within large buckets, summed up: text_id, others (linked rows), root (a connected text).
 
     A bucket is cut into blocks of bounded size, and each two blocks meet in one task.
     """
@@ -217,13 +224,13 @@ def bucket_links(buckets: DataFrame, texts: DataFrame, sets: DataFrame, similari
     dealt = (
         buckets.where(F.col("texts") > SMALL_BUCKET)
         .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("bucket", "band", "doc_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("bucket", "band", "text_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
     def link(group: pa.Table) -> pa.Table:
-        ids, block = group.column("doc_id").to_numpy(), group.column("block").to_numpy()
+        ids, block = group.column("text_id").to_numpy(), group.column("block").to_numpy()
         signature = _signatures(group.column("signature"))
         a, b = np.triu_indices(len(ids), 1)
         if block.min() != block.max():
@@ -246,22 +253,17 @@ def bucket_links(buckets: DataFrame, texts: DataFrame, sets: DataFrame, similari
             before = root
             root = np.where(linked, root, np.iinfo(np.int64).max).min(axis=1)
         some = others > 0
-        return pa.table({"doc_id": ids[some], "others": others[some], "root": root[some]})
+        return pa.table({"text_id": ids[some], "others": others[some], "root": root[some]})
 
-    rows = dealt.join(texts.select("doc_id", "copies", "signature"), "doc_id").join(sets, "doc_id")
-    return rows.groupBy("bucket", "low", "high").applyInArrow(link, "doc_id long, others long, root long")
+    rows = dealt.join(texts.select("text_id", "copies", "signature"), "text_id").join(sets, "text_id")
+    return rows.groupBy("bucket", "low", "high").applyInArrow(link, "text_id long, others long, root long")
 
 
-def near_duplicates(
-    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
-) -> DataFrame:
-    """One row per row of ``docs``: doc_id, class_id and n_links.
+def _classes(docs: DataFrame, folder: str, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The words of each document, and what is known of each distinct text.
 
-    ``class_id`` is the smallest id among all documents connected by links, and ``n_links`` the
-    number of other rows whose similarity to this one reaches the threshold, copies included.
-    Words are compared with A-Z lower-cased and without punctuation. A text of one to four words
-    is one shingle. Null and wordless texts link to nothing and are classes of their own. Rows
-    that repeat an id are copies of one another. ``folder`` receives intermediate tables.
+    ``docs`` holds doc_id and text. Texts have words, doc_id (the smallest one), class_id, n_links and
+    ``first``, which marks one text of each class.
     """
     spark = docs.sparkSession
 
@@ -269,47 +271,89 @@ def near_duplicates(
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    docs = id_and_text(docs, id_col, text_col)
     rows = stored(sketches(docs), "sketches")
     texts = stored(
         rows.where("words is not null").groupBy("words").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
             F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"),
-        ), "texts")
+        ).withColumn("text_id", F.monotonically_increasing_id()), "texts")
     least = least_agreements(BANDS * BAND_VALUES, STEP, similarity, TOLERANCE)
     buckets = stored(banded(texts), "buckets")
     pairs = stored(pruned_pairs(candidate_pairs(buckets), texts, least), "pairs")
-    crowded = buckets.where(F.col("texts") > SMALL_BUCKET).select("doc_id")
-    compared = pairs.select("a").union(pairs.select("b")).union(crowded).distinct()
-    sets = stored(full_sets(rows_with_ids(docs, compared, "doc_id").dropDuplicates([ROW_KEY])), "sets")
+    crowded = buckets.where(F.col("texts") > SMALL_BUCKET).select("text_id")
+    compared = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).union(crowded).distinct()
+    sets = stored(full_sets(docs, texts, compared), "sets")
     links = stored(linked_pairs(pairs, sets, similarity).select("a", "b"), "links")
     sums = stored(bucket_links(buckets, texts, sets, similarity, least), "bucket-links")
 
-    edges = links.union(sums.where("doc_id <> root").select("root", "doc_id").distinct())
-    labels = component_labels(edges, []).select(F.col("v").alias("text_id"), F.col("label").alias("class_id"))
-    copies = texts.select(F.col("doc_id").alias("b"), "copies")
+    edges = links.union(sums.where("text_id <> root").select("root", "text_id").distinct())
+    labels = component_labels(edges, []).withColumnRenamed("v", "text_id")
+    copies = texts.select(F.col("text_id").alias("b"), "copies")
     linked = (
         links.union(links.select("b", "a")).join(copies, "b").select("a", "copies")
-        .union(sums.select("doc_id", "others"))
+        .union(sums.select("text_id", "others"))
         .groupBy(F.col("a").alias("text_id")).agg(F.sum("copies").alias("others"))
     )
-    classes = (
-        texts.select("words", F.col("doc_id").alias("text_id"), "copies")
-        .join(labels, "text_id", "left").join(linked, "text_id", "left")
-        .select(
-            "words", F.coalesce("class_id", "text_id").alias("class_id"),
-            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        )
+    known = texts.select("words", "text_id", "doc_id", "copies").join(labels, "text_id", "left").join(linked, "text_id", "left")
+    known = known.withColumn("label", F.coalesce("label", "text_id"))
+    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "text_id")
+    names = known.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.min_by("text_id", order).alias("first_text"))
+    return rows.select("doc_id", "words"), known.join(names, "label").select(
+        "words", "doc_id", "class_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        (F.col("text_id") == F.col("first_text")).alias("first"),
     )
-    return rows.select("doc_id", "words").join(classes, "words", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+
+
+def near_duplicates(
+    docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, class_id and n_links.
+
+    ``class_id`` is the smallest id among all documents connected by links, and ``n_links`` the
+    number of other rows whose similarity to this one reaches the threshold, copies included.
+    Words are compared with A-Z lower-cased and without punctuation. A text of one to four words
+    is one shingle. Null and wordless texts link to nothing and are classes of their own. Rows
+    that repeat an id or have none are grouped by their texts like all others; a class without any
+    id has none. ``folder`` receives intermediate tables.
+    """
+    rows, texts = _classes(id_and_text(docs, id_col, text_col), folder, similarity)
+    found = rows.join(texts.select("words", "class_id", "n_links"), "words", "left")
+    return found.select(
+        "doc_id", F.when(F.col("words").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
+def _words_digest(text: pa.Array) -> pa.Array:
+    digests = []
+    for part in word_slices(text):
+        hashes, bounds = part.hashes(), part.bounds
+        digests += [_digest(hashes[a:b]) if a < b else None for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.array(digests, pa.binary())
+
+
 def class_representatives(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their class, with all their columns."""
-    found = near_duplicates(docs, folder, id_col, text_col).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return rows_with_ids(docs, found.select("doc_id"), id_col).drop(ROW_KEY)
+    """One row of ``docs`` for each class, with all its columns; all wordless rows stay.
+
+    It is a row with the smallest id of the class. Rows are told apart by id and words together, as
+    ids may be null or repeat.
+    """
+    rows, texts = _classes(id_and_text(docs, id_col, text_col), folder, SIMILARITY)
+    same = F.col("doc_id").eqNullSafe(F.col("own_id"))
+    first = texts.where("first").select("words", F.col("doc_id").alias("own_id"))
+    kept = rows.join(first, "words").where(same).groupBy("words", "doc_id").agg(F.count("*").alias("n"))
+    key = lambda doc_id, words: F.concat_ws(" ", doc_id.cast("long"), F.hex(words))
+    kept = kept.select(key(F.col("doc_id"), F.col("words")).alias(ROW_KEY), (F.col("n") > 1).alias("_repeats"))
+    kept.write.parquet(f"{folder}/kept")
+    kept = docs.sparkSession.read.parquet(f"{folder}/kept")
+
+    words = F.arrow_udf(_words_digest, "binary")(F.col(f"`{text_col}`"))
+    keyed = docs.withColumn("_words", words).withColumn(ROW_KEY, key(F.col(f"`{id_col}`"), F.col("_words")))
+    found = keyed.join(kept, ROW_KEY, "left").where("_words is null or _repeats is not null")
+    once = found.where("_words is null or not _repeats")
+    if not kept.where("_repeats").isEmpty():
+        once = once.union(found.where("_repeats").dropDuplicates([ROW_KEY]))
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,33 @@ def test_large_groups_of_near_copies_lose_no_link(spark, tmp_path, monkeypatch):
     assert {(r.class_id, r.n_links) for r in rows.collect()} == {(0, 69)}
 
 
+def test_one_document_of_each_class_stays_whatever_the_ids(spark, tmp_path):
+    page = lambda name: [f"{name}{i}" for i in range(150)]
+    near = lambda name, k: " ".join([*page(name)[:k], "edit", *page(name)[k:]])
+    rows = [
+        (5, near("b", 3)), (5, " ".join(page("a"))), (2, near("b", 60)),  # id 5 names two unrelated texts
+        (None, near("c", 9)), (None, near("c", 40)), (None, " ".join(page("d"))), (None, "..."), (None, "!"), (9, None),
+        (7, " ".join(page("e"))), (7, " ".join(page("e"))), (8, near("e", 5)),
+    ]
+    table = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, words int")
+    kept = near_dup.class_representatives(table, str(tmp_path / "near"))
+    assert kept.columns == table.columns
+    found = sorted(r.words for r in kept.collect())
+    assert found[0] == 1 and found[1] == 2 and found[2] in (3, 4) and found[3:7] == [5, 6, 7, 8] and found[7] in (9, 10) and len(found) == 8
+
+
+def test_clean_documents_are_judged_by_their_own_text(spark, docs, texts):
+    items = [(i, texts[i]) for i in range(0, 60, 4)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    bad = {r.doc_id for r in contamination.contaminated_documents(docs, table).where("contaminated").collect()}
+    no_ids = docs.withColumn("content", F.col("doc_id").cast("string")).withColumn("doc_id", F.lit(None).cast("long"))
+    for block_bytes in (contamination.BLOCK_BYTES, 2000):
+        clean = contamination.clean_documents(no_ids, table, block_bytes=block_bytes)
+        assert clean.columns == docs.columns
+        assert sorted(int(r.content) for r in clean.collect()) == sorted(i for i in [*range(len(texts)), 3] if i not in bad)
+    assert 0 < len(bad) < len(texts)
+
+
 def test_contamination(spark, docs, texts):
     items = [(1, texts[2]), (2, " ".join(texts[5].split()[2:30])), (3, "zz"), (4, None), (5, "?"), (10, texts[5])]
     table = spark.createDataFrame(items, "item_id long, text string")
