@@ -22,30 +22,36 @@ from tally.workspace import stored
 # -------------------------------------------------------------------- unsettled sales
 
 
+def owned_orders(orders: DataFrame) -> DataFrame:
+    """ERP orders of the five marketplaces' own channels, with ``owner`` and the ``key`` that the
+    marketplace settles them by."""
+    parts = []
+    for name, p in PROFILES.items():
+        key = F.col("cod_pedido_comprador_num")
+        if name == "carrefour":
+            key = F.substring_index(key, "-", 1)
+        channels = p.erp_channels or (name.upper(),)
+        parts.append(orders.where(F.col("marketplace").isin(*channels)).select(F.lit(name).alias("owner"), key.alias("key"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def open_orders_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoiced sales of each batch that were still unsettled after every later batch.
 
     An order leaves the open ones with the first batch that holds a settlement of its key, so one
     join with the first settlement of each key is enough; the rest are running sums over batches.
     """
-    orders = erp_orders(read_erp(spark, data_dir))
-    owned, settled, batches = [], [], []
+    owned = owned_orders(erp_orders(read_erp(spark, data_dir)))
+    settled, batches = [], []
     for name, p in PROFILES.items():
         marketplace = F.lit(name).alias("marketplace")
-        key = F.col("cod_pedido_comprador_num")
-        if name == "carrefour":
-            key = F.substring_index(key, "-", 1)
-        channels = p.erp_channels or (name.upper(),)
-        owned.append(orders.where(F.col("marketplace").isin(*channels)).select(
-            marketplace, F.col("report_date").alias("erp_report_date"), key.alias("key"), "total_filial_fup"
-        ))
         settled.append(settlement(spark, data_dir, name).select(
             marketplace, F.col(p.settlement_key).alias("key"), "report_date"
         ))
         for lines in (read_erp(spark, data_dir), read_lines(spark, data_dir, p.ledger)):
             batches.append(lines.select(marketplace, F.col("report_date").alias("as_of_report_date")))
 
-    by_key = reduce(DataFrame.unionByName, owned).groupBy("marketplace", "erp_report_date", "key").agg(
+    by_key = owned.groupBy(F.col("owner").alias("marketplace"), F.col("report_date").alias("erp_report_date"), "key").agg(
         F.count(F.lit(1)).alias("orders"), money_sum(F.col("total_filial_fup")).alias("invoiced")
     )
     first = reduce(DataFrame.unionByName, settled).groupBy("marketplace", "key").agg(
