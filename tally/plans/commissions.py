@@ -1,4 +1,4 @@
-"""What marketplaces charge: days on which a commission rate changed, charges beside the rate of their
+"""What marketplaces pay out and charge: proceeds of each order, days on which a commission rate changed, charges beside the rate of their
 day, and orders charged another percentage than agreed."""
 
 from __future__ import annotations
@@ -11,13 +11,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions import id_to_string, money_sum, parse_br_date, parse_decimal_comma
+from tally.functions import id_to_string, money_sum, parse_br_date, parse_decimal_comma, strip_order_suffix
+from tally.operators import ledgers
 from tally.operators.change_points import level_starts
+from tally.operators.erp import erp_orders
+from tally.plans.open_items import owned_orders
+from tally.plans.profiles import PROFILES
 from tally.plans.reconciliation import settlement
-from tally.sources.tables import read_lines
+from tally.sources.tables import read_erp, read_lines
 from tally.types import MONEY
 from tally.workspace import stored
 
+#: Of each marketplace: the lines that its reconciliation uses, their order key and the money booked.
+BOOKED = {
+    "b2w": (ledgers.b2w_lines, "entrega", "valor"),
+    "carrefour": (lambda lines: ledgers.dedupe_carrefour(ledgers.carrefour_lines(lines)), "numero_pedido", "amount"),
+    "colombo": (ledgers.colombo_lines, "numero_entrega", "valor"),
+    "viavarejo": (ledgers.viavarejo_lines, "numero_pedido", "valor_repasse"),
+    "zoom": (ledgers.zoom_lines, "numero_pedido", "valor_repasse"),
+}
+
 #: Of each marketplace: order key, commission, sale, and the order's date where the ledger has one.
 CHARGES = {
     "b2w": ("entrega", "comissao", "venda_marketplace", "data_pedido"),
@@ -126,3 +139,25 @@ def commission_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("unclear = 0")
     difference = (F.col("charged") - F.col("agreed")).cast("decimal(24,6)")
     return orders.withColumn("difference", difference).where(F.abs("difference") > F.lit(Decimal("0.005")) * F.col("lines")).drop("unclear")
+
+
+def order_net_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order was invoiced at, what its marketplace paid out for it, and what it kept.
+
+    Every amount booked counts, whatever its type. Both sides are stacked and summed by order, so an
+    order or account with very many lines is summed up before anything is shuffled.
+    """
+    none = F.lit(None).cast(MONEY)
+    sides = [owned_orders(erp_orders(read_erp(spark, data_dir))).select(
+        F.col("owner").alias("marketplace"), F.col("key").alias("order_key"), F.col("total_filial_fup").alias("invoiced"), none.alias("proceeds")
+    )]
+    for name, (used_lines, key, amount) in BOOKED.items():
+        order_key = strip_order_suffix(F.col(key)) if name == "carrefour" else F.col(key)
+        sides.append(used_lines(read_lines(spark, data_dir, PROFILES[name].ledger)).select(
+            F.lit(name).alias("marketplace"), order_key.alias("order_key"), none.alias("invoiced"),
+            F.coalesce(F.col(amount), F.lit(0)).cast(MONEY).alias("proceeds"),
+        ))
+    sums = reduce(DataFrame.unionByName, sides).groupBy("marketplace", "order_key").agg(
+        F.sum("invoiced").cast(MONEY).alias("invoiced"), F.sum("proceeds").cast(MONEY).alias("proceeds")
+    )
+    return sums.withColumn("retained", (F.col("invoiced") - F.col("proceeds")).cast(MONEY))
