@@ -9,6 +9,7 @@ removes what it had written and leaves the old result alone.
 from __future__ import annotations
 
 import sys
+import threading
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +27,8 @@ from tally.sources import exports
 # Tasks carry this module's code, so the workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCHEMA = "folder string, name string, line string"
+#: Marketplaces are written from several threads, but a session takes one registration at a time.
+_REGISTRATION = threading.Lock()
 
 
 @dataclass
@@ -108,8 +110,8 @@ def write_files(rows: DataFrame, root: str, folder: F.Column, name: F.Column, co
     Every folder that gets a file holds only the new ones afterwards. Rows of a file pass through one
     task, which streams them.
     """
-    spark = rows.sparkSession
-    spark.dataSource.register(LineFiles)
+    with _REGISTRATION:
+        rows.sparkSession.dataSource.register(LineFiles)
     text = as_report_text(rows.select(*columns, folder.alias("_folder"), name.alias("_name")))
     options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "encoding")}
     lines = text.select(
