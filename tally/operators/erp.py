@@ -18,8 +18,8 @@ ERP_ORDER_COLUMNS = [
 B2W_CHANNELS = ["B2W_NEW_API", "LOJAS AMERICANAS", "SHOPTIME", "SUBMARINO"]
 
 
-def parsed_erp_lines(lines: DataFrame, on_error: str = REJECT) -> DataFrame:
-    """ERP lines that take part in the rollup, with parsed amounts and date.
+def parsed_erp_lines(lines: DataFrame, on_error: str = REJECT, also: tuple[str, ...] = ()) -> DataFrame:
+    """ERP lines that take part in the rollup, with parsed amounts and date, and the columns ``also``.
 
     A null buyer code becomes ''. Lines without an invoice or an opening date are dropped;
     lines whose money or date text does not parse are rejected (or fail the job).
@@ -41,6 +41,7 @@ def parsed_erp_lines(lines: DataFrame, on_error: str = REJECT) -> DataFrame:
         opened.alias("dt_abertura"),
         goods.alias("total_com_ipi"),
         freight.alias("frete"),
+        *also,
     )
 
 

@@ -59,8 +59,8 @@ def _keys(by_batch: bool, *names: str) -> list[str]:
 # --------------------------------------------------------------------------- B2W
 
 
-def b2w_lines(ledger: DataFrame, on_error: str = REJECT) -> DataFrame:
-    """Kept B2W lines with parsed date, delivery key and amount.
+def b2w_lines(ledger: DataFrame, on_error: str = REJECT, also: tuple[str, ...] = ()) -> DataFrame:
+    """Kept B2W lines with parsed date, delivery key and amount, and the columns ``also``.
 
     A blank delivery becomes '-1'; a delivery that is not an integer, a blank entry type or an
     amount or date that does not parse rejects the line. Lines without store or order date are
@@ -81,7 +81,7 @@ def b2w_lines(ledger: DataFrame, on_error: str = REJECT) -> DataFrame:
     return kept.select(
         "report_date", "source_file", "line_no", "nome_fantasia",
         ordered.alias("data_pedido"), "ref_pedido", delivery.alias("entrega"),
-        "lancamento", amount.alias("valor"),
+        "lancamento", amount.alias("valor"), *also,
     )
 
 
