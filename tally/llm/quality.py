@@ -10,6 +10,7 @@ no shuffle.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,10 @@ SAMPLE = 8000
 #: Texts of the sample that must hold a feature for it to count, and how far (as chi-squared) their
 #: grades must differ from those of all texts. Without this, thousands of rare words add up to noise.
 LEAST_TEXTS, LEAST_DIFFERENCE = 6, 40
+#: With fewer ratings than ``MANY`` both bounds shrink in proportion, down to these.
+FEWEST_TEXTS, SMALLEST_DIFFERENCE, MANY = 3, 9, 1000
+#: Ratings of each grade below which a fit is reported as unreliable.
+LEAST_RATINGS = 20
 FEATURE_BITS = 20
 #: Bytes of the word beginnings that count as features beside whole words.
 STEM = 5
@@ -79,7 +84,11 @@ def fitted(texts: pa.Array, grades: np.ndarray, steps: int = 300, rate: float =
 
     Weights stay at or below zero: a text is good unless something in it speaks against it, so
     that short texts are not rejected for what they lack. Without ratings every text gets the top grade.
+    Warns if a grade has fewer than ``LEAST_RATINGS`` ratings, with which many bad texts pass.
     """
+    rated = np.bincount(grades, minlength=GRADES)
+    if rated.min() < LEAST_RATINGS:
+        warnings.warn(f"too few ratings to tell bad texts reliably: {rated.tolist()} of grades 0 to {GRADES - 1}", stacklevel=2)
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     if not len(grades):
         return OrdinalModel(weights, np.arange(-GRADES, -1, dtype=float))
@@ -89,9 +98,12 @@ def fitted(texts: pa.Array, grades: np.ndarray, steps: int = 300, rate: float =
         held.append(feature)
     row, feature = np.concatenate(rows), np.concatenate(held)
     seen = np.stack([np.bincount(feature[grades[row] == g], minlength=len(weights)) for g in range(GRADES)])
-    expected = seen.sum(axis=0) * (np.bincount(grades, minlength=GRADES) / len(grades))[:, None]
+    expected = seen.sum(axis=0) * (rated / len(grades))[:, None]
     difference = ((seen - expected) ** 2 / np.maximum(expected, 1e-9)).sum(axis=0)
-    telling = (seen.sum(axis=0) >= LEAST_TEXTS) & (difference >= LEAST_DIFFERENCE)
+    part = len(grades) / MANY
+    least_texts = np.clip(LEAST_TEXTS * part, FEWEST_TEXTS, LEAST_TEXTS)
+    least_difference = np.clip(LEAST_DIFFERENCE * part, SMALLEST_DIFFERENCE, LEAST_DIFFERENCE)
+    telling = (seen.sum(axis=0) >= least_texts) & (difference >= least_difference)
     row, feature = row[telling[feature]], feature[telling[feature]]
     known, column = np.unique(feature, return_inverse=True)
 
