@@ -9,7 +9,8 @@ Each micro-batch is handled by :class:`RecomputeTouched` inside ``foreachBatch``
    stored lines of those batches only and replace the old ones in place.
 
 Late files have no cut-off: a line of an old batch simply touches that batch again. The cost of
-a trigger is proportional to the batches it touches, not to the history.
+a trigger is proportional to the batches it touches, not to the history. A trigger should therefore take
+all lines at hand: if a limit cuts a large delivery into many triggers, each computes its batches again.
 """
 
 from __future__ import annotations
@@ -39,8 +40,9 @@ class RecomputeTouched:
         micro.withColumn(MICRO_BATCH, F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(*self.keys, MICRO_BATCH).parquet(self.lines_path)
-        # The touched partitions: a handful of batch names per trigger.
-        touched = [tuple(r) for r in micro.select(*self.keys).distinct().collect()]
+        lines = spark.read.schema(schema).parquet(self.lines_path)
+        # The touched partitions: a handful of batch names per trigger, told by the folders just written.
+        touched = [tuple(r) for r in lines.where(F.col(MICRO_BATCH) == batch_id).select(*self.keys).distinct().collect()]
         if not touched:
             return
         # A predicate on partition columns only: the scan lists and reads just those partitions.
@@ -50,8 +52,7 @@ class RecomputeTouched:
             for k, v in zip(self.keys, values):
                 match = match & (F.col(k) == F.lit(v))
             cond = cond | match
-        stored = spark.read.schema(schema).parquet(self.lines_path).where(cond)
-        result = self.compute(stored)
+        result = self.compute(lines.where(cond))
         result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             *self.keys
         ).parquet(self.result_path)
