@@ -1,7 +1,7 @@
 """Quarantine reports: which raw lines the reconciliations drop or reject, and why.
 
-Both reports are single map-only passes over each table (no shuffle): a line's failing fields are
-gathered into an array and exploded, so a line with two bad fields gives two rows.
+Both reports are single map-only passes over each table (no shuffle). A line gives a row for each of its
+fields, of which the failing ones stay, so a line with two bad fields gives two rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tally.functions import (
     parse_dot_decimal,
     parse_integer,
 )
+from tally.functions.money import is_unparsed
 
 # Per source: its table and the (field, parser) pairs its reconciliation applies.
 PARSED_FIELDS: dict[str, tuple[str, list[tuple[str, Callable[[Column], Column]]]]] = {
@@ -56,16 +57,15 @@ LINEAGE = ["report_date", "source_file", "line_no"]
 def parse_rejects(lines: DataFrame, source: str) -> DataFrame:
     """One row per (line, field) whose non-null text fails the field's parser."""
     _, fields = PARSED_FIELDS[source]
-    failures = F.array(*[
-        F.when(
-            F.col(c).isNotNull() & parser(F.col(c)).isNull(),
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")),
+    checked = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
+            is_unparsed(F.col(c), parser(F.col(c))).alias("unparsed"),
         )
         for c, parser in fields
     ])
-    bad = F.filter(failures, lambda x: x.isNotNull())
-    return lines.select(*LINEAGE, F.explode(bad).alias("f")).select(
-        F.lit(source).alias("source"), *LINEAGE, "f.column_name", "f.raw_value"
+    return lines.select(*LINEAGE, F.inline(checked)).where("unparsed").select(
+        F.lit(source).alias("source"), *LINEAGE, "column_name", "raw_value"
     )
 
 

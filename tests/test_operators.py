@@ -8,8 +8,10 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tally.operators.clusters import fanout_clusters
+from tally.operators.erp import parsed_erp_lines
 from tally.operators.joins import outer_join
 from tally.operators.ranking import global_rank
+from tally.operators.rejects import parse_rejects
 from tally.operators.status_table import StatusTable, batch_statuses
 
 
@@ -111,3 +113,17 @@ def test_fanout_clusters_join_a_long_chain(spark):
     got = sorted((r.cluster_key, r.erp_rows, r.settlement_rows, r.total_igual)
                  for r in fanout_clusters(orders, pivot).collect())
     assert got == [("k000", 120, 1, True), ("z", 1, 0, False)]
+
+
+def test_each_text_of_an_erp_line_is_parsed_once(spark):
+    lines = spark.createDataFrame(
+        [("2020-09-01", "made_up.csv", 2, "SUBMARINO-1", "7", "1/9/2020", "1,50", None),
+         ("2020-09-01", "made_up.csv", 3, "SUBMARINO-2", "8", "31/2/2020", "x", "2,00")],
+        "report_date string, source_file string, line_no int, cod_pedido_comprador string, nota_fiscal string, "
+        "dt_abertura string, total_com_ipi string, frete string")
+    kept, rejected = parsed_erp_lines(lines), parse_rejects(lines, "erp")
+    for found in (kept, rejected):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("gettimestamp(") == 1 and plan.count("try_cast(") == 2
+    assert [(r.nota_fiscal, str(r.total_com_ipi), r.frete) for r in kept.collect()] == [("7", "1.50", None)]
+    assert [(r.line_no, r.column_name) for r in rejected.collect()] == [(3, "total_com_ipi"), (3, "dt_abertura")]
