@@ -2,9 +2,10 @@
 
 Each micro-batch is handled by :class:`RecomputeTouched` inside ``foreachBatch``:
 
-1. the micro-batch's lines are stored in a line table partitioned by the partition columns and
-   the micro-batch id. A replayed micro-batch (after a failure between the write and the commit
-   of the streaming checkpoint) overwrites its own partitions, so lines are never stored twice;
+1. the micro-batch's lines, or what a job condenses them to, are stored in a table partitioned by the
+   partition columns and the micro-batch id. A replayed micro-batch (after a failure between the
+   write and the commit of the streaming checkpoint) overwrites its own partitions, so lines are
+   never stored twice;
 2. the result partitions of the report batches the micro-batch touched are recomputed from the
    stored lines of those batches only and replace the old ones in place.
 
@@ -28,14 +29,16 @@ class RecomputeTouched:
     """``foreachBatch`` handler; see the module docstring."""
 
     def __init__(self, lines_path: str, result_path: str, keys: list[str],
-                 compute: Callable[[DataFrame], DataFrame]):
+                 compute: Callable[[DataFrame], DataFrame],
+                 condense: Callable[[DataFrame], DataFrame] = lambda lines: lines):
         self.lines_path = lines_path.rstrip("/")
         self.result_path = result_path.rstrip("/")
         self.keys = keys
         self.compute = compute
+        self.condense = condense
 
     def __call__(self, micro: DataFrame, batch_id: int) -> None:
-        spark = micro.sparkSession
+        spark, micro = micro.sparkSession, self.condense(micro)
         schema = micro.schema
         micro.withColumn(MICRO_BATCH, F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
